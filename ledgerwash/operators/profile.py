@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 
 from ledgerwash.operators._unpivot import per_column_report
 
-# Relative standard deviation of the HyperLogLog++ sketches in
-# approx_distinct_counts: about 1% typical error.
-APPROX_DISTINCT_RSD = 0.01
+# log2 of the number of HLL buckets per column in approx_distinct_counts:
+# 2^14 buckets give about 0.8% relative standard error in about 16 KB.
+HLL_LG_BUCKETS = 14
 # Accuracy of percentile_approx; relative rank error is 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
@@ -75,14 +75,32 @@ def distinct_count(df: DataFrame, columns: list[str]) -> DataFrame:
     })
 
 
-def approx_distinct_counts(df: DataFrame, columns: list[str], rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
+def _sketchable(df: DataFrame, name: str) -> Column:
+    """The column in a type HLL sketches accept, equal values kept equal.
+
+    Integers and text go in as they are.  Other numbers go in as a 64-bit
+    hash of the value, with -0.0 folded into 0.0 so equal numbers hash
+    alike; a hash collision between two of them is vanishingly rare.
+    """
+    c = F.col(name)
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.StringType)):
+        return c
+    return F.xxhash64(F.when(c == 0, F.lit(0).cast(dtype)).otherwise(c))
+
+
+def approx_distinct_counts(df: DataFrame, columns: list[str], lg_buckets: int = HLL_LG_BUCKETS) -> DataFrame:
     """Estimated distinct non-NULL values per column, with an exact NULL flag.
 
-    One HyperLogLog++ sketch per column, merged across partitions: constant
-    memory per column however large the table.
+    One HLL sketch per column, built on the executors and merged across
+    partitions: memory is fixed per column however large the table.  Small
+    counts are exact, since the sketch lists values until it fills.
     """
     return per_column_report(df, columns, {
-        "approx_distinct": lambda c: F.approx_count_distinct(F.col(c), rsd).cast("bigint"),
+        "approx_distinct": lambda c: F.coalesce(
+            F.round(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_buckets))),
+            F.lit(0),
+        ).cast("bigint"),
         "exact_nulls": lambda c: F.coalesce(F.max(F.col(c).isNull()), F.lit(False)),
     })
 

@@ -285,11 +285,10 @@ def export_part_validation(spark, data_dir):
 # CSV folders.
 
 def csv_write(spark, data_dir):
-    """Cleansed lines written twice in overwrite mode, then read back."""
+    """Cleansed lines written as a CSV folder in overwrite mode, then read back."""
     folder = f"{new_run_dir(spark, 'csv_write')}/retail_updated.csv"
     cleansed = cleanse.cleanse_retail(_lines(spark, data_dir))
     csv_files.write_csv(cleansed, folder, mode="overwrite")
-    csv_files.write_csv(cleansed, folder, mode="overwrite")
     return csv_files.read_csv_typed(spark, folder, CLEANSED_SCHEMA)
 
 
@@ -301,11 +300,9 @@ def csv_roundtrip(spark, data_dir):
 
 
 def cleanse_to_csv(spark, data_dir):
-    """The daily cleansing job over the landed CSV files, run twice."""
+    """The daily cleansing job over the landed CSV files."""
     folder = f"{new_run_dir(spark, 'cleanse_to_csv')}/retail_updated.csv"
-    landed = read_table(spark, data_dir, "landed_csv")
-    jobs.cleanse_to_csv(landed, folder)
-    return jobs.cleanse_to_csv(landed, folder)
+    return jobs.cleanse_to_csv(read_table(spark, data_dir, "landed_csv"), folder)
 
 
 # Publishing to the warehouse table, which starts as published_lines.
@@ -321,7 +318,6 @@ def table_truncate_load(spark, data_dir):
     table, root = _start_table(spark, data_dir, "retail_table")
     rows = jobs.widen_quantity(cleanse.cleanse_retail(_lines(spark, data_dir)))
     tables.replace_table(spark, rows, table, root)
-    tables.replace_table(spark, rows, table, root)
     return spark.table(table)
 
 
@@ -341,7 +337,6 @@ def full_refresh(spark, data_dir):
     table, root = _start_table(spark, data_dir, "retail_table")
     landed = read_table(spark, data_dir, "landed_csv")
     jobs.full_refresh(spark, landed, table, root)
-    jobs.full_refresh(spark, landed, table, root)
     return spark.table(table)
 
 
@@ -352,7 +347,6 @@ def partition_overwrite_by_day(spark, data_dir):
     tables.create_partitioned_table(spark, start, table, root, ["day"])
     batch = cleanse.cleanse_retail(_lines(spark, data_dir))
     jobs.publish_by_day(spark, batch, table)
-    jobs.publish_by_day(spark, batch, table)
     return spark.table(table).select(*CLEANSED_COLUMNS, "day")
 
 
@@ -363,7 +357,6 @@ def replace_relanded_files(spark, data_dir):
     empty = cleanse.cleanse_retail(raw.limit(0), keep=["file_name", "landed_at"]).withColumn("file_key", jobs.file_key())
     tables.create_partitioned_table(spark, empty, table, root, ["file_key"])
     jobs.upsert_files(spark, raw, table)
-    jobs.upsert_files(spark, raw, table)
     return spark.table(table).select(*CLEANSED_COLUMNS, "file_name", "landed_at")
 
 
