@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerwash.plans import oracle_sql, reports
+from ledgerwash.plans import builtins, oracle_sql, reports
 from tests.compare import assert_same, plain_rows, spark_rows
 from tests.conftest import duck
 
@@ -21,5 +21,6 @@ NAMES = sorted(oracle_sql.by_query())
 def test_report_matches_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     expected = plain_rows(duck(data_dir).execute(oracle_sql.load(name)).fetchall())
-    actual = spark_rows(getattr(reports, name)(spark, data_dir))
+    report = getattr(reports, name, None) or getattr(builtins, name)
+    actual = spark_rows(report(spark, data_dir))
     assert_same(actual, expected, f"{name} on {folder}")
