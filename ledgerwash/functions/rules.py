@@ -96,8 +96,15 @@ def fill_placeholder(c: Column | str) -> Column:
 
 
 def strip_quotes(c: Column | str) -> Column:
-    """Delete every apostrophe and double quote; NULL stays NULL."""
-    return F.translate(_col(c), P.QUOTE_CHARS, "")
+    """Delete every apostrophe and double quote; NULL stays NULL.
+
+    Two literal replacements run on the UTF-8 bytes and are cheaper than a
+    character translation on long descriptions.
+    """
+    out = _col(c)
+    for quote in P.QUOTE_CHARS:
+        out = F.replace(out, F.lit(quote), F.lit(""))
+    return out
 
 
 def clean_description(c: Column | str) -> Column:

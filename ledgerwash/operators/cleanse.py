@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerwash.functions import patterns as P
 from ledgerwash.functions import rules as R
 from ledgerwash.schemas import CLEANSED_COLUMNS
+from ledgerwash.session import new_run_dir
+from ledgerwash.sources.tables import write_routes
 
 
 def cleansed_expressions() -> list[Column]:
@@ -55,35 +57,44 @@ def _text_pass(df: DataFrame) -> dict[str, Column]:
     }
 
 
-def cleanse_fixpoint(raw: DataFrame, max_passes: int = 100) -> DataFrame:
+def cleanse_fixpoint(raw: DataFrame, work_dir: str | None = None, max_passes: int = 100) -> DataFrame:
     """Apply the text repairs until no row changes; count passes per row.
 
     Pass 1 is ``cleanse_retail``.  A row that one more pass would not change
     is final, and stays final, because the repairs are deterministic per
-    row.  So after pass 1 only the rows that still change (the frontier) are
-    carried into the next pass.  Each frontier is checkpointed to the shared
-    checkpoint folder, which bounds lineage and keeps the loop's check cheap;
-    the bulk of the table is read twice and never rewritten.
+    row.  Each round therefore computes, in one projection, the next pass and
+    whether it changes the row, and writes every row once under ``work_dir``
+    (by default a fresh folder below the session's shared checkpoint
+    folder): settled rows to one route, changed rows (the frontier) to the
+    other.  Only the frontier, usually a handful of rows, is read into the
+    next round, and writing it cuts the lineage.
 
     ``passes`` is the number of the last pass that changed the row (1 when
     only the first pass did, or nothing did).  Fails rather than looping
     forever if some value never settles within ``max_passes``.
     """
+    spark = raw.sparkSession
+    root = work_dir or new_run_dir(spark, "cleanse_fixpoint")
     current = cleanse_retail(raw).withColumn("passes", F.lit(1))
+    columns = [*CLEANSED_COLUMNS, "passes"]
     settled: list[DataFrame] = []
     for number in range(2, max_passes + 2):
         nxt = _text_pass(current)
         changed = F.lit(False)
         for name, expr in nxt.items():
             changed = changed | ~expr.eqNullSafe(F.col(name))
-        settled.append(current.where(~changed))
-        frontier = current.where(changed).select(
-            *[nxt[c].alias(c) if c in nxt else F.col(c) for c in CLEANSED_COLUMNS],
-            F.lit(number).alias("passes"),
-        ).checkpoint(eager=True)
-        if frontier.isEmpty():
+        stepped = current.select(
+            *[F.when(changed, nxt[c]).otherwise(F.col(c)).alias(c) if c in nxt else F.col(c)
+              for c in CLEANSED_COLUMNS],
+            F.when(changed, F.lit(number)).otherwise(F.col("passes")).alias("passes"),
+            F.when(changed, F.lit("frontier")).otherwise(F.lit("settled")).alias("step"),
+        )
+        routes = write_routes(spark, stepped, F.col("step"), {"settled": columns, "frontier": columns},
+                              f"{root}/round-{number}")
+        settled.append(routes["settled"])
+        if routes["frontier"].isEmpty():
             break
-        current = frontier
+        current = routes["frontier"]
     else:
         raise RuntimeError(f"text repairs did not settle within {max_passes} passes")
     result = settled[0]

@@ -97,7 +97,7 @@ def fn_rlike(spark, data_dir):
 
 def fn_to_date(spark, data_dir):
     day, _ = _date_parts()
-    return _lines(spark, data_dir).select("InvoiceDate", F.try_to_date(day, F.lit("M/d/yyyy")).alias("invoice_day"))
+    return _lines(spark, data_dir).select("InvoiceDate", F.try_to_date(day, "M/d/yyyy").alias("invoice_day"))
 
 
 def fn_date_format(spark, data_dir):
@@ -110,7 +110,7 @@ def fn_date_format(spark, data_dir):
 def fn_to_timestamp(spark, data_dir):
     """Date and padded time joined, then parsed as UTC with an explicit offset."""
     day, time = _date_parts()
-    date_text = F.date_format(F.try_to_date(day, F.lit("M/d/yyyy")), "yyyy-MM-dd")
+    date_text = F.date_format(F.try_to_date(day, "M/d/yyyy"), "yyyy-MM-dd")
     time_text = F.date_format(F.try_to_timestamp(time, F.lit("H:m[:s]")), "HH:mm:ss")
     text = F.concat(date_text, F.lit(" "), time_text, F.lit(" +0000"))
     return _lines(spark, data_dir).select(

@@ -368,7 +368,7 @@ def incremental_load_new_files(spark, data_dir):
         *[F.col(c) for c in CLEANSED_COLUMNS],
         F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("timestamp").alias("landed_at"),
         F.lit("published").alias("landing_key"),
-    ).withColumn("quantity", F.col("quantity").cast("int"))
+    )
     tables.create_partitioned_table(spark, start, table, root, ["landing_key"])
     return jobs.incremental_load(spark, _lines(spark, data_dir), log_table, table)
 
