@@ -93,3 +93,22 @@ def test_typed_read_fails_fast_on_bad_value(spark, scratch):
         fh.write("MUG,00000,France,2024-03-05T10:12:00.000Z,536365,12a,2.55,85123A\n")
     with pytest.raises(Exception):
         read_csv_typed(spark, scratch, PUBLISHED_SCHEMA).collect()
+
+
+def test_round_trip_of_the_cleansed_lines_is_exact(spark, sf001):
+    from ledgerwash.operators.cleanse import cleanse_retail
+    from ledgerwash.plans import reports
+
+    cleansed = cleanse_retail(reports._lines(spark, sf001))
+    assert_same(spark_rows(reports.csv_roundtrip(spark, sf001)), spark_rows(cleansed), "csv round trip")
+
+
+def test_plain_csv_write_trims_spaces_and_loses_empty_text(spark, sf001):
+    from ledgerwash.operators.cleanse import cleanse_retail
+    from ledgerwash.plans import reports
+
+    cleansed = cleanse_retail(reports._lines(spark, sf001))
+    text = {"description", "customerid", "country", "invoiceno", "stockcode"}
+    expected = cleansed.select(*[F.nullif(F.trim(F.col(c)), F.lit("")).alias(c) if c in text else F.col(c)
+                                 for c in cleansed.columns])
+    assert_same(spark_rows(reports.csv_write(spark, sf001)), spark_rows(expected), "plain csv write")
