@@ -389,7 +389,8 @@ def notebook_profile_report(spark, data_dir):
 
     Columns: ``section``, ``item`` (a column, check or value), ``metric``
     and ``value`` (as text).  Each section is its own aggregate over the
-    pruned columns it needs.
+    pruned columns it needs.  Listings show the first rows in sorted order,
+    as an interactive session would print them.
     """
     raw = _lines(spark, data_dir)
     cleansed = cleanse.cleanse_retail(raw)
@@ -397,10 +398,14 @@ def notebook_profile_report(spark, data_dir):
         "shape": (profile.profile_shape(raw).withColumn("item", F.lit("invoice_lines")), "item"),
         "schema": (profile.profile_schema(spark, raw), "column_name"),
         "columns": (profile.column_profile(raw, SOURCE_COLUMNS), "column_name"),
+        "describe": (profile.profile_describe(raw, SOURCE_COLUMNS), "column_name"),
         "summary": (profile.profile_summary(raw, NUMERIC_SOURCE_COLUMNS), "column_name"),
         "invoice_formats": (format_conformance(spark, data_dir), "check"),
         "stock_code_shapes": (validate.format_breakdown(raw, "StockCode"), "shape"),
         "boxplot": (boxplot.boxplot_stats(raw, BOX_COLUMNS), "column_name"),
+        "two_letter_codes": (profile.sorted_distinct(
+            validate.distinct_violations(raw, "StockCode", P.ENDS_DIGITS_TWO_LETTERS), "StockCode", PREVIEW_ROWS,
+        ).withColumn("item", F.col("rank").cast("string")), "item"),
         "countries": (profile.sorted_distinct(raw, "Country", SORTED_DISTINCT_ROWS)
                       .withColumn("item", F.col("rank").cast("string")), "item"),
         "top_descriptions": (profile.top_values(raw, "Description", TOP_DESCRIPTIONS)

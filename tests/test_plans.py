@@ -34,3 +34,25 @@ def test_profile_reports_scan_once(spark, sf0001):
     for df in (reports.column_profile(spark, sf0001), reports.post_clean_checks(spark, sf0001),
                reports.format_breakdown(spark, sf0001)):
         assert plan(df).count("FileScan parquet") == 1
+
+
+def test_boxplot_broadcasts_only_the_per_column_fences(spark, sf0001):
+    text = plan(reports.boxplot_stats(spark, sf0001))
+    assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf0001):
+    for df in (reports.duplicate_lines(spark, sf0001), reports.value_counts(spark, sf0001),
+               reports.file_line_counts(spark, sf0001)):
+        text = df._jdf.queryExecution().optimizedPlan().toString()
+        physical = plan(df)
+        assert "partial_count" in physical, text
+
+
+def test_late_lines_never_orders_all_lines_in_one_window(spark, sf0001):
+    df = reports.late_lines(spark, sf0001)
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    for line in optimized.splitlines():
+        if "Window [" in line and "landing_max" not in line and "day_max" not in line:
+            raise AssertionError(f"window over raw lines: {line}")

@@ -111,7 +111,8 @@ def test_preview_rows_are_stored_rows(spark, sf0001):
 def test_notebook_report_has_every_section(spark, sf0001):
     report = reports.notebook_profile_report(spark, sf0001)
     sections = {r.section for r in report.select("section").distinct().collect()}
-    assert sections == {"shape", "schema", "columns", "summary", "invoice_formats", "stock_code_shapes", "boxplot",
-                        "countries", "top_descriptions", "after_cleansing", "before_after"}
+    assert sections == {"shape", "schema", "columns", "describe", "summary", "invoice_formats", "stock_code_shapes",
+                        "boxplot", "two_letter_codes", "countries", "top_descriptions", "after_cleansing",
+                        "before_after"}
     rows = {(r.section, r.item, r.metric): r.value for r in report.collect()}
     assert rows[("shape", "invoice_lines", "rows")] == str(reports._lines(spark, sf0001).count())
