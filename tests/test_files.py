@@ -112,3 +112,17 @@ def test_plain_csv_write_trims_spaces_and_loses_empty_text(spark, sf001):
     expected = cleansed.select(*[F.nullif(F.trim(F.col(c)), F.lit("")).alias(c) if c in text else F.col(c)
                                  for c in cleansed.columns])
     assert_same(spark_rows(reports.csv_write(spark, sf001)), spark_rows(expected), "plain csv write")
+
+
+def test_leading_zeros_survive_only_with_the_declared_schema(spark, scratch):
+    # Made-up cleansed export: an unknown customer and stock code are both 00000.
+    folder = os.path.join(scratch, "export")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-00000.csv"), "w") as fh:
+        fh.write("description,customerid,country,timestamp,invoiceno,quantity,unitprice,stockcode\n")
+        fh.write("MUG,00000,France,2024-03-05T10:12:00.000Z,536365,6,2.55,00000\n")
+    typed = read_csv_typed(spark, folder, PUBLISHED_SCHEMA).first()
+    assert typed.customerid == "00000" and typed.stockcode == "00000" and typed.quantity == 6
+    inferred = read_csv_infer(spark, folder)
+    assert dict(inferred.dtypes)["customerid"] == "int"
+    assert inferred.first().customerid == 0
