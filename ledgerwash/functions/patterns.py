@@ -20,6 +20,8 @@ ENDS_DIGITS_UPPER = r"[0-9]{5}[A-Z]\z"
 ENDS_DIGITS_LETTER = r"[0-9]{5}[a-zA-Z]\z"
 ENDS_DIGITS_TWO_LETTERS = r"[0-9]{5}[a-zA-Z]{2}\z"
 ENDS_VALID_CODE = r"[0-9]{5}[A-Z]?\z"
+# A whole stock code already in the accepted form.
+VALID_CODE = r"^[0-9]{5}[A-Z]?\z"
 
 # Invoice date text: month/day/four-digit year, one space, hour:minute with
 # optional seconds; whatever follows a further single space is ignored.

@@ -36,10 +36,13 @@ def parse_invoice_date(c: Column | str) -> Column:
 def clean_invoice_no(c: Column | str) -> Column:
     """Drop the ``C`` of ``C`` plus exactly six digits, then trim outer spaces.
 
-    The match runs before trimming, so ``" C536379"`` keeps its ``C``.
+    The match runs before trimming, so ``" C536379"`` keeps its ``C``.  A
+    value that is already six digits comes out unchanged, so one anchored
+    test lets most values skip the replacement.
     """
     c = _col(c)
-    return F.trim(F.regexp_replace(c, P.CANCEL_PREFIX_CAPTURE, "$1"))
+    repaired = F.trim(F.regexp_replace(c, P.CANCEL_PREFIX_CAPTURE, "$1"))
+    return F.when(c.rlike(P.SIX_DIGITS), c).otherwise(repaired)
 
 
 def make_non_negative(c: Column | str) -> Column:
@@ -74,8 +77,15 @@ def default_invalid_code(c: Column | str) -> Column:
 
 
 def clean_stock_code(c: Column | str) -> Column:
-    """The three stock-code steps in order, then trim outer spaces."""
-    return F.trim(default_invalid_code(uppercase_code_suffix(truncate_code_suffix(c))))
+    """The three stock-code steps in order, then trim outer spaces.
+
+    A code that already is five digits and an optional capital passes all
+    three steps and the trim unchanged, so one anchored test lets the bulk
+    of the codes skip the three unanchored searches.
+    """
+    c = _col(c)
+    repaired = F.trim(default_invalid_code(uppercase_code_suffix(truncate_code_suffix(c))))
+    return F.when(c.rlike(P.VALID_CODE), c).otherwise(repaired)
 
 
 def clean_customer_id(c: Column | str) -> Column:
