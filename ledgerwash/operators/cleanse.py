@@ -161,11 +161,6 @@ def quarantine_reasons() -> Column:
     return F.array_sort(F.filter(flagged, lambda x: x.isNotNull()))
 
 
-def classify_lines(raw: DataFrame) -> DataFrame:
-    """Cleansed lines with ``file_name`` and the checks each still fails."""
-    return cleanse_retail(raw, keep=["file_name"]).withColumn("reasons", quarantine_reasons())
-
-
 def profile_before_after(raw: DataFrame) -> DataFrame:
     """Quantity and unit price statistics before and after the repair.
 

@@ -99,7 +99,7 @@ def test_round_trip_of_the_cleansed_lines_is_exact(spark, sf001):
     from ledgerwash.operators.cleanse import cleanse_retail
     from ledgerwash.plans import reports
 
-    cleansed = cleanse_retail(reports._lines(spark, sf001))
+    cleansed = cleanse_retail(reports.invoice_lines(spark, sf001))
     assert_same(spark_rows(reports.csv_roundtrip(spark, sf001)), spark_rows(cleansed), "csv round trip")
 
 
@@ -107,7 +107,7 @@ def test_plain_csv_write_trims_spaces_and_loses_empty_text(spark, sf001):
     from ledgerwash.operators.cleanse import cleanse_retail
     from ledgerwash.plans import reports
 
-    cleansed = cleanse_retail(reports._lines(spark, sf001))
+    cleansed = cleanse_retail(reports.invoice_lines(spark, sf001))
     text = {"description", "customerid", "country", "invoiceno", "stockcode"}
     expected = cleansed.select(*[F.nullif(F.trim(F.col(c)), F.lit("")).alias(c) if c in text else F.col(c)
                                  for c in cleansed.columns])

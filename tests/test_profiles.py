@@ -18,7 +18,7 @@ from tests.compare import assert_same, spark_rows
 
 def test_approx_distinct_within_five_percent(spark, sf001, odd):
     for folder in (sf001, odd):
-        raw = reports._lines(spark, folder)
+        raw = reports.invoice_lines(spark, folder)
         got = {r.column_name: r for r in reports.approx_distinct_counts(spark, folder).collect()}
         for c in SOURCE_COLUMNS:
             exact = raw.select(F.count_distinct(c)).first()[0]
@@ -42,7 +42,7 @@ def _rank_ok(sorted_values, value, p, tolerance):
 
 
 def test_summary_quartiles_are_values_within_one_percent_rank(spark, sf001):
-    raw = reports._lines(spark, sf001)
+    raw = reports.invoice_lines(spark, sf001)
     rows = {r.column_name: r for r in reports.profile_summary(spark, sf001).collect()}
     for c in NUMERIC_SOURCE_COLUMNS:
         values = sorted(float(r[0]) for r in raw.where(F.col(c).isNotNull()).select(c).collect())
@@ -54,7 +54,7 @@ def test_summary_quartiles_are_values_within_one_percent_rank(spark, sf001):
 
 
 def test_approx_boxplot_quartiles_and_exact_whiskers(spark, sf001):
-    raw = reports._lines(spark, sf001)
+    raw = reports.invoice_lines(spark, sf001)
     for row in reports.approx_boxplot_stats(spark, sf001).collect():
         values = sorted(float(r[0]) for r in raw.where(F.col(row.column_name).isNotNull()).select(row.column_name).collect())
         assert row.n == len(values)
@@ -67,7 +67,7 @@ def test_approx_boxplot_quartiles_and_exact_whiskers(spark, sf001):
 
 
 def test_fixpoint_matches_repeating_whole_passes(spark, odd):
-    raw = reports._lines(spark, odd)
+    raw = reports.invoice_lines(spark, odd)
     got = cleanse.cleanse_fixpoint(raw)
     # Brute force: apply the text pass to every row until nothing changes.
     current = cleanse.cleanse_retail(raw).withColumn("passes", F.lit(1))
@@ -98,11 +98,11 @@ def test_profile_schema_and_shape(spark, sf0001):
     assert [r.data_type for r in schema] == ["string", "string", "string", "int", "string", "double", "double",
                                              "string", "string", "timestamp"]
     shape = reports.profile_shape(spark, sf0001).first()
-    assert shape.columns == 10 and shape.rows == reports._lines(spark, sf0001).count()
+    assert shape.columns == 10 and shape.rows == reports.invoice_lines(spark, sf0001).count()
 
 
 def test_preview_rows_are_stored_rows(spark, sf0001):
-    raw = reports._lines(spark, sf0001)
+    raw = reports.invoice_lines(spark, sf0001)
     preview = reports.preview_rows(spark, sf0001)
     assert preview.count() == 20
     assert preview.exceptAll(raw).count() == 0
@@ -115,4 +115,4 @@ def test_notebook_report_has_every_section(spark, sf0001):
                         "boxplot", "two_letter_codes", "countries", "top_descriptions", "after_cleansing",
                         "before_after"}
     rows = {(r.section, r.item, r.metric): r.value for r in report.collect()}
-    assert rows[("shape", "invoice_lines", "rows")] == str(reports._lines(spark, sf0001).count())
+    assert rows[("shape", "invoice_lines", "rows")] == str(reports.invoice_lines(spark, sf0001).count())
