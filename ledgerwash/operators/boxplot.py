@@ -8,7 +8,7 @@ rather than by plotting a local copy of the table.
 Plan: the measured columns are stacked into ``(column_name, value)`` rows;
 one aggregate yields count and quartiles per column; the fences (one row per
 column, so their size is fixed by the column list) are broadcast and joined
-back on ``column_name`` for the whiskers and outliers.
+back on ``column_name`` for the whiskers and outliers in a second pass.
 """
 
 from __future__ import annotations
@@ -39,10 +39,10 @@ def box_fences(df: DataFrame, columns: list[str], exact: bool = True,
     distinct values are few.  Otherwise ``percentile_approx`` picks observed
     values within ``1/accuracy`` of the exact rank, in bounded memory.
     """
-    values = _stack(df, columns).where(F.col("value").isNotNull())
+    values = _stack(df, columns)
     q = (F.percentile("value", QUARTILES) if exact
          else F.percentile_approx("value", QUARTILES, accuracy))
-    stats = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    stats = values.groupBy("column_name").agg(F.count("value").alias("n"), q.alias("q"))
     q1, q3 = F.col("q")[0], F.col("q")[2]
     iqr = q3 - q1
     return stats.select(
@@ -56,20 +56,23 @@ def box_fences(df: DataFrame, columns: list[str], exact: bool = True,
 
 def boxplot_stats(df: DataFrame, columns: list[str], exact: bool = True,
                   accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    """Quartiles, fences, whiskers and outlier count per column."""
+    """Quartiles, fences, whiskers and outlier count per column.
+
+    The fences are computed once and broadcast; every stacked value is
+    joined to its column's fences and the whiskers are aggregated grouped by
+    the fence columns themselves, so no second quartile pass is needed.
+    NULL values take part in the join but not in any aggregate.
+    """
     fences = box_fences(df, columns, exact, accuracy)
-    bounds = F.broadcast(fences.select("column_name", "low_fence", "high_fence"))
-    values = _stack(df, columns).where(F.col("value").isNotNull())
     v, lo, hi = F.col("value"), F.col("low_fence"), F.col("high_fence")
-    whiskers = values.join(bounds, "column_name").groupBy("column_name").agg(
+    stats = _stack(df, columns).join(F.broadcast(fences), "column_name").groupBy(*fences.columns).agg(
         F.min(F.when(v >= lo, v)).alias("whisker_low"),
         F.max(F.when(v <= hi, v)).alias("whisker_high"),
         F.count_if((v < lo) | (v > hi)).alias("outliers"),
     )
-    return fences.join(whiskers, "column_name", "left").select(
+    return stats.select(
         "column_name", "n", "q1", "median", "q3", "iqr", "low_fence", "high_fence",
-        "whisker_low", "whisker_high",
-        F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
+        "whisker_low", "whisker_high", F.col("outliers").cast("bigint").alias("outliers"),
     )
 
 
