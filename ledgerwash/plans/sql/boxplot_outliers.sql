@@ -10,6 +10,6 @@ WITH v AS (
   SELECT 'Quantity' AS column_name, CAST(Quantity AS DOUBLE) AS value, * FROM invoice_lines
   UNION ALL SELECT 'UnitPrice', UnitPrice, * FROM invoice_lines
 )
-SELECT r.column_name, r.value, InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, file_name, landed_at
+SELECT r.column_name, r.value, InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, file_name, timezone('UTC', landed_at) AS landed_at
 FROM rows r JOIN f ON f.column_name = r.column_name
 WHERE r.value < f.low_fence OR r.value > f.high_fence

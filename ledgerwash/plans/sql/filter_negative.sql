@@ -1,2 +1,2 @@
 -- Raw lines with a negative quantity.
-SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, file_name, landed_at FROM invoice_lines WHERE Quantity < 0
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, file_name, timezone('UTC', landed_at) AS landed_at FROM invoice_lines WHERE Quantity < 0

@@ -6,7 +6,7 @@ landings AS (SELECT landed_at, max(t) AS m FROM dated GROUP BY landed_at),
 marks AS (
   SELECT a.landed_at, max(b.m) AS watermark FROM landings a JOIN landings b ON b.landed_at < a.landed_at GROUP BY a.landed_at
 )
-SELECT InvoiceNo, t AS "timestamp", file_name, dated.landed_at, watermark,
+SELECT InvoiceNo, t AS "timestamp", file_name, timezone('UTC', dated.landed_at) AS landed_at, watermark,
   (epoch_us(watermark) - epoch_us(t)) / 3600000000.0 AS lag_hours
 FROM dated JOIN marks ON marks.landed_at = dated.landed_at
 WHERE epoch_us(watermark) - epoch_us(t) > 24 * 3600000000

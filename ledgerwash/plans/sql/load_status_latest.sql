@@ -10,7 +10,7 @@ WITH files AS (
     max(started_at) FILTER (WHERE lower(trim(status)) = 'ok') AS last_ok
   FROM load_log GROUP BY file_name
 )
-SELECT f.file_name, CAST(coalesce(a.attempts, 0) AS BIGINT) AS attempts, a.last_status, a.last_started,
+SELECT f.file_name, CAST(coalesce(a.attempts, 0) AS BIGINT) AS attempts, a.last_status, timezone('UTC', a.last_started) AS last_started,
   a.last_ok IS NOT NULL AS loaded,
   a.last_ok IS NULL OR coalesce(l.latest > a.last_ok, false) AS needs_load
 FROM files f LEFT JOIN landed l USING (file_name) LEFT JOIN attempts a USING (file_name)
