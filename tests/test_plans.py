@@ -56,3 +56,14 @@ def test_late_lines_never_orders_all_lines_in_one_window(spark, sf0001):
     for line in optimized.splitlines():
         if "Window [" in line and "landing_max" not in line and "day_max" not in line:
             raise AssertionError(f"window over raw lines: {line}")
+
+
+def test_no_report_plans_a_cross_join_or_python(spark, sf0001):
+    from ledgerwash.__main__ import _report_names
+    from ledgerwash.plans import builtins
+
+    forbidden = ("NestedLoop", "CartesianProduct", "EvalPython", "InPandas")
+    for name in _report_names():
+        report = getattr(reports, name, None) or getattr(builtins, name)
+        text = plan(report(spark, sf0001))
+        assert not [k for k in forbidden if k in text], name
