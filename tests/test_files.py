@@ -87,6 +87,7 @@ def test_doubled_quotes_and_leading_zeros(spark, scratch):
 
 
 def test_typed_read_fails_fast_on_bad_value(spark, scratch):
+    # A made-up export part whose quantity is not a number.
     path = os.path.join(scratch, "part-00000.csv")
     with open(path, "w") as fh:
         fh.write("description,customerid,country,timestamp,invoiceno,quantity,unitprice,stockcode\n")

@@ -1,6 +1,7 @@
 """Edge cases of every repair rule, with ANSI mode on and off.
 
 Inputs and expected values are exact strings; spaces and quotes matter.
+All invoice numbers, codes, descriptions and dates here are made up.
 """
 
 from __future__ import annotations
