@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def per_column_report(df: DataFrame, columns: list[str], metrics: dict[str, callable],
-                      extra: dict[str, callable] | None = None) -> DataFrame:
+def per_column_report(df: DataFrame, columns: list[str], metrics: dict[str, Callable[[str], Column]]) -> DataFrame:
     """Compute ``metrics`` for every column in one aggregate, then unpivot.
 
     ``metrics`` maps an output name to a function ``(column_name) -> Column``
