@@ -16,7 +16,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwash.plans import builtins, jobs, reports
 
@@ -36,6 +36,16 @@ def _report_names() -> list[str]:
     return sorted(set(names))
 
 
+def distinct_names(report: DataFrame) -> DataFrame:
+    """The report with columns that differ by more than case, as files need.
+
+    Reports that set a stored column beside its repaired form name them alike,
+    such as ``Quantity`` and ``quantity``; the stored one becomes ``raw_quantity``.
+    """
+    names = [x.lower() for x in report.columns]
+    return report.toDF(*[f"raw_{x}" if x in names[k + 1 :] else report.columns[k] for k, x in enumerate(names)])
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerwash", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -60,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"ledgerwash {args.command}").getOrCreate()
     if args.command == "report":
         report = getattr(reports, args.name, None) or getattr(builtins, args.name)
-        report(spark, args.data_dir).write.mode("error").parquet(args.out)
+        distinct_names(report(spark, args.data_dir)).write.mode("error").parquet(args.out)
     elif args.command == "cleanse-to-csv":
         jobs.cleanse_to_csv(reports.read_table(spark, args.data_dir, "landed_csv"), args.out, args.single_file)
     elif args.command == "full-refresh":

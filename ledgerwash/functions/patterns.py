@@ -41,3 +41,6 @@ NO_DESCRIPTION = "No Description"
 PLACEHOLDER = "?"
 # Apostrophe (U+0027) and double quote (U+0022), deleted from descriptions.
 QUOTE_CHARS = "'\""
+
+#: Decimal text that stands for a number, with an optional exponent; suffixes and hexadecimal don't count.
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"

@@ -7,13 +7,15 @@ functions here audit what the repair does.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwash.functions import patterns as P
 from ledgerwash.functions import rules as R
 from ledgerwash.schemas import CLEANSED_COLUMNS
-from ledgerwash.session import new_run_dir
+from ledgerwash.session import materialize, new_run_dir
 from ledgerwash.sources.tables import write_routes
 
 
@@ -57,7 +59,7 @@ def _text_pass(df: DataFrame) -> dict[str, Column]:
     }
 
 
-def cleanse_fixpoint(raw: DataFrame, work_dir: str | None = None, max_passes: int = 100) -> DataFrame:
+def cleanse_fixpoint(raw: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Apply the text repairs until no row changes; count passes per row.
 
     Pass 1 is ``cleanse_retail``.  A row that one more pass would not change
@@ -70,15 +72,15 @@ def cleanse_fixpoint(raw: DataFrame, work_dir: str | None = None, max_passes: in
     next round, and writing it cuts the lineage.
 
     ``passes`` is the number of the last pass that changed the row (1 when
-    only the first pass did, or nothing did).  Fails rather than looping
-    forever if some value never settles within ``max_passes``.
+    only the first pass did, or nothing did).  Every repair that changes a text
+    shortens it or settles it, so the frontier empties.
     """
     spark = raw.sparkSession
     root = work_dir or new_run_dir(spark, "cleanse_fixpoint")
     current = cleanse_retail(raw).withColumn("passes", F.lit(1))
     columns = [*CLEANSED_COLUMNS, "passes"]
     settled: list[DataFrame] = []
-    for number in range(2, max_passes + 2):
+    for number in count(2):
         nxt = _text_pass(current)
         changed = F.lit(False)
         for name, expr in nxt.items():
@@ -95,14 +97,31 @@ def cleanse_fixpoint(raw: DataFrame, work_dir: str | None = None, max_passes: in
         if routes["frontier"].isEmpty():
             break
         current = routes["frontier"]
-    else:
-        raise RuntimeError(f"text repairs did not settle within {max_passes} passes")
     result = settled[0]
     for part in settled[1:]:
         result = result.unionByName(part)
     return result
 
 
+def recover_descriptions(raw: DataFrame) -> DataFrame:
+    """Cleansed rows whose missing descriptions come from their stock code.
+
+    A line that has no description, or only the placeholder, gets the one that
+    most lines with its repaired stock code have; the least text wins a tie.
+    Unknown codes and codes without any description keep the repair's filler.
+    """
+    lacks = F.col("Description").isNull() | (F.col("Description") == "?")
+    rows = cleanse_retail(raw.withColumn("lacks", lacks), keep=["lacks"])
+    known = rows.where(~F.col("lacks") & (F.col("stockcode") != "00000"))
+    counts = known.groupBy("stockcode", "description").agg(F.count(F.lit(1)).alias("lines"))
+    usual = materialize(
+        counts.groupBy("stockcode").agg(F.min_by("description", F.struct(-F.col("lines"), "description")).alias("usual")),
+        "usual-descriptions",
+    )
+    best = F.when(F.col("lacks"), F.coalesce("usual", "description")).otherwise(F.col("description"))
+    return rows.join(usual, "stockcode", "left").withColumn("description", best).select(*CLEANSED_COLUMNS)
+
+
 def cleanse_change_counts(raw: DataFrame) -> DataFrame:
     """How many rows each rule changed, per output column, in one pass."""
     originals = ["InvoiceNo", "StockCode", "Description", "Quantity", "UnitPrice", "InvoiceDate"]

@@ -64,28 +64,30 @@ def _distinct_with_null(c: str) -> Column:
     Spark normalizes NaN and -0.0 in distinct aggregation, so all NaNs are
     one value.
     """
-    return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
+    return F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
 
 
 def distinct_count(df: DataFrame, columns: list[str]) -> DataFrame:
     """Exact number of distinct values per column, NULL counted as a value."""
     return per_column_report(df, columns, {
         "distinct_values": lambda c: _distinct_with_null(c).cast("bigint"),
-        "with_null": lambda c: F.max(F.col(c).isNull()),
+        "with_null": lambda c: F.coalesce(F.max(F.col(c).isNull()), F.lit(False)),
     })
 
 
 def _sketchable(df: DataFrame, name: str) -> Column:
     """The column in a type HLL sketches accept, equal values kept equal.
 
-    Integers and text go in as they are.  Other numbers go in as a 64-bit
-    hash of the value, with -0.0 folded into 0.0 so equal numbers hash
+    Integers go in as they are.  Text goes in as a 64-bit hash, since sketches
+    skip empty text, and so do other numbers, with -0.0 folded into 0.0 so equal numbers hash
     alike; a hash collision between two of them is vanishingly rare.
     """
     c = F.col(name)
     dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.StringType)):
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         return c
+    if isinstance(dtype, T.StringType):
+        return F.when(c.isNotNull(), F.xxhash64(c))
     return F.xxhash64(F.when(c == 0, F.lit(0).cast(dtype)).otherwise(c))
 
 

@@ -361,6 +361,28 @@ def cleanse_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.cleanse_to_csv(read_table(spark, data_dir, "landed_csv"), folder)
 
 
+def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and gross amount of each invoice in each landed export."""
+    cleansed = cleanse.cleanse_retail(invoice_lines(spark, data_dir), keep=["file_name", "landed_at"])
+    return audit.invoice_totals(cleansed)
+
+
+def export_vs_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that a finished load left out of the table, and rows the table holds beyond it."""
+    verdicts = csv_lines.parse_export_lines(read_table(spark, data_dir, "loaded_csv"))
+    return audit.table_difference(verdicts, read_table(spark, data_dir, "loaded_lines"))
+
+
+def recover_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansed lines, with a missing description taken from other lines of the same stock code."""
+    return cleanse.recover_descriptions(invoice_lines(spark, data_dir))
+
+
+def net_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales, credits and net amount per country, each file's newest landing counted once."""
+    return audit.net_sales_by_month(audit.latest_landings(invoice_lines(spark, data_dir)))
+
+
 # Publishing to the warehouse table, which starts as published_lines.
 
 def _start_table(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
@@ -454,8 +476,8 @@ def notebook_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: ``section``, ``item`` (a column, check or value), ``metric``
     and ``value`` (as text).  Each section is its own aggregate over the
-    pruned columns it needs.  Listings show the first rows in sorted order,
-    as an interactive session would print them.
+    pruned columns it needs.  Listings hold every distinct value with its
+    number of lines.
     """
     raw = invoice_lines(spark, data_dir)
     cleansed = cleanse.cleanse_retail(raw)
@@ -468,13 +490,10 @@ def notebook_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "invoice_formats": (format_conformance(spark, data_dir), "check"),
         "stock_code_shapes": (validate.format_breakdown(raw, "StockCode"), "shape"),
         "boxplot": (boxplot.boxplot_stats(raw, BOX_COLUMNS), "column_name"),
-        "two_letter_codes": (profile.sorted_distinct(
-            validate.distinct_violations(raw, "StockCode", P.ENDS_DIGITS_TWO_LETTERS), "StockCode", PREVIEW_ROWS,
-        ).withColumn("item", F.col("rank").cast("string")), "item"),
-        "countries": (profile.sorted_distinct(raw, "Country", SORTED_DISTINCT_ROWS)
-                      .withColumn("item", F.col("rank").cast("string")), "item"),
-        "top_descriptions": (profile.top_values(raw, "Description", TOP_DESCRIPTIONS)
-                             .withColumn("item", F.col("rank").cast("string")), "item"),
+        "two_letter_codes": (profile.value_counts(
+            raw.where(F.col("StockCode").rlike(P.ENDS_DIGITS_TWO_LETTERS)), "StockCode"), "StockCode"),
+        "countries": (profile.value_counts(raw, "Country"), "Country"),
+        "descriptions": (profile.value_counts(raw, "Description"), "Description"),
         "after_cleansing": (validate.post_clean_checks(cleansed), "check"),
         "before_after": (cleanse.profile_before_after(raw)
                          .withColumn("item", F.concat_ws(":", "stage", "column_name")), "item"),

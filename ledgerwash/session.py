@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", app: str = "ledgerwash") -> SparkSession:
@@ -53,6 +53,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/ledgerwash/{job}/run-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared work folder and read it back.
+
+    Fixes a small intermediate result, cuts its lineage, and tells Spark its
+    real size: a join with it broadcasts it while it is small, and shuffles
+    otherwise.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/data"
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_name(prefix: str) -> str:
     """A unique catalog table name for one run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
