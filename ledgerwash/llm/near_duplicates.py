@@ -4,7 +4,7 @@ Two documents are linked when the word shingles that they share make up at
 least a given part of the shingles that either has.  The steps are:
 
 1. Each document becomes its set of shingle hashes, and the set a signature of
-   160 MinHash values.  Documents with equal sets form one class, and only the
+   420 MinHash values.  Documents with equal sets form one class, and only the
    class's smallest id goes on, so copies cost nothing further.
 2. Signatures are cut into bands.  Documents that agree in a whole band share
    a bucket and are candidates.
@@ -15,7 +15,7 @@ least a given part of the shingles that either has.  The steps are:
 
 In a bucket of many near copies, comparing each member with the smallest one
 usually connects them all.  Only the pairs whose members are still apart after
-that are compared as well, so no link between components is lost and large
+that, and close enough in size to be similar, are compared as well, so no link between components is lost and large
 groups don't produce all their pairs.
 """
 
@@ -33,8 +33,9 @@ from ledgerwash.llm.components import components
 from ledgerwash.llm.staging import staged
 from ledgerwash.llm.words import Texts, keys_of, mix, slices, span_hashes, windows
 
-BANDS, ROWS = 32, 5
-BATCH = 16
+#: At a similarity of 0.8 no band agrees once in a million pairs; at 0.3, one does in one pair of eighty.
+BANDS, ROWS = 60, 7
+BATCH = 20
 _U = np.uint64
 _HASH = _U((1 << 52) - 1)
 _FACTORS = np.random.default_rng(52).integers(1 << 20, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -154,10 +155,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     same = ["set_a", "set_b", "n_shingles"]
     classes = staged(marks.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "equal-sets")
     firsts = staged(
-        marks.join(classes.withColumnRenamed("first", "doc_id"), ["doc_id", *same]).select("doc_id", "signature"), "first-signatures"
+        marks.join(classes.withColumnRenamed("first", "doc_id"), ["doc_id", *same]).select("doc_id", "n_shingles", "signature"), "first-signatures"
     )
     width = 2 * ROWS
-    bands = firsts.select("doc_id", F.explode(F.array(*[
+    bands = firsts.select("doc_id", "n_shingles", F.explode(F.array(*[
         F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS)
     ])).alias("band"))
     buckets = staged(
@@ -171,12 +172,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     labels = components(links)
 
     placed = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     open_ = staged(placed.join(apart.where("least < most").select("band"), "band"), "open-buckets")
-    other = open_.select("band", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
+    other = open_.select("band", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("size_b"))
+    alike = f"100 * least(n_shingles, size_b) >= {percent} * greatest(n_shingles, size_b)"
     rest = staged(
-        open_.withColumnRenamed("doc_id", "a").join(other, "band").where("component <> of_b and a < b")
+        open_.withColumnRenamed("doc_id", "a").join(other, "band").where(f"component <> of_b and a < b and {alike}")
         .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"),
         "pairs",
     )
