@@ -13,10 +13,12 @@ least a given part of the shingles that either has.  The steps are:
    the matches so far, falls below ``miss``.
 4. Survivors are verified on their full shingle sets.
 
-In a bucket of many near copies, comparing each member with the smallest one
-usually connects them all.  Only the pairs whose members are still apart after
-that, and close enough in size to be similar, are compared as well, so no link between components is lost and large
-groups don't produce all their pairs.
+In a bucket of many near copies, comparing each member with one of them usually
+connects them all.  That one is the member whose bands most others share, as a
+rule the text that the others were copied from.  Members that are still apart
+after that are compared by their signatures in blocks, and only likely pairs
+leave a block.  So no link between components is lost, and a large group never
+produces all its pairs as rows.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ from ledgerwash.llm.words import Texts, keys_of, mix, slices, span_hashes, windo
 #: At a similarity of 0.8 no band agrees once in a million pairs; at 0.3, one does in one pair of eighty.
 BANDS, ROWS = 60, 7
 BATCH = 20
+#: Members of a bucket that are compared at once with as many others.
+BLOCK = 1024
 _U = np.uint64
 _HASH = _U((1 << 52) - 1)
 _FACTORS = np.random.default_rng(52).integers(1 << 20, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -110,15 +114,43 @@ def _pruned(batches: Iterator[pa.RecordBatch], least: list[int]) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([batch.column(k).take(pa.array(alive)) for k in (0, 1)], ["a", "b"])
 
 
-def _links(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, size: int, percent: int, miss: float) -> DataFrame:
-    """The pairs of ``a`` and ``b`` that are similar enough."""
-    least = fewest_matches(percent / 100, miss)
+def _block_pairs(members: pa.Table, least: list[int]) -> pa.Table:
+    """The likely pairs between two blocks of a bucket, or within one; only these leave the task."""
+    column = lambda name: members.column(name).to_numpy()
+    ids, groups, blocks = column("doc_id"), column("component"), column("block")
+    signatures = np.frombuffer(b"".join(members.column("signature").to_pylist()), np.uint16).reshape(len(ids), -1)
+    one, other = np.flatnonzero(blocks == column("low")), np.flatnonzero(blocks == column("high"))
+    here, there = np.ascontiguousarray(signatures[one].T), np.ascontiguousarray(signatures[other].T)
+    alive = (groups[one][:, None] != groups[other]) & ((one[0] != other[0]) | (ids[one][:, None] < ids[other])) if len(one) and len(other) else np.zeros((0, 0), bool)
+    matches = np.zeros(alive.shape, np.uint16)
+    for k, fewest in enumerate(least):
+        if not alive.any():
+            break
+        for hashed in range(k * BATCH, (k + 1) * BATCH):
+            matches += here[hashed][:, None] == there[hashed]
+        alive &= matches >= fewest
+    a, b = np.nonzero(alive)
+    a, b = ids[one[a]], ids[other[b]]
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _likely_pairs(members: DataFrame, firsts: DataFrame, least: list[int]) -> DataFrame:
+    """Likely pairs across components among the members of each bucket, compared block by block."""
+    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = members.join(sizes, "band").join(firsts.select("doc_id", "signature"), "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    met = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
+    rows = met.select("band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "doc_id", "component", "signature")
+    return rows.groupBy("band", "low", "high").applyInArrow(lambda group: _block_pairs(group, least), "a long, b long").distinct()
+
+
+def _likely(pairs: DataFrame, firsts: DataFrame, least: list[int]) -> DataFrame:
     side = lambda name: firsts.select(F.col("doc_id").alias(name), F.col("signature").alias(f"of_{name}"))
-    likely = staged(
-        pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
-        .mapInArrow(lambda batches: _pruned(batches, least), "a long, b long"),
-        "likely-pairs",
-    )
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
+    return both.mapInArrow(lambda batches: _pruned(batches, least), "a long, b long")
+
+
+def _verified(likely: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs of ``a`` and ``b`` that are similar enough by their full shingle sets."""
     wanted = staged(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct(), "likely-documents")
     sets = staged(
         texts.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(lambda batches: _sets(batches, size), "doc_id long, shingles array<long>"),
@@ -155,37 +187,30 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     same = ["set_a", "set_b", "n_shingles"]
     classes = staged(marks.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "equal-sets")
     firsts = staged(
-        marks.join(classes.withColumnRenamed("first", "doc_id"), ["doc_id", *same]).select("doc_id", "n_shingles", "signature"), "first-signatures"
+        marks.join(classes.withColumnRenamed("first", "doc_id"), ["doc_id", *same]).select("doc_id", "signature"), "first-signatures"
     )
     width = 2 * ROWS
-    bands = firsts.select("doc_id", "n_shingles", F.explode(F.array(*[
+    bands = firsts.select("doc_id", F.explode(F.array(*[
         F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS)
     ])).alias("band"))
-    buckets = staged(
-        bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members")).where("members > 1").drop("members"),
-        "buckets",
-    )
-    members = staged(bands.join(buckets, "band"), "bucket-members")
-
-    stars = staged(members.where("doc_id > leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
-    links = staged(_links(stars, firsts, texts, shingle_words, percent, miss), "links")
+    shared = staged(bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
+    members = staged(bands.join(shared, "band"), "bucket-members")
+    weights = staged(members.groupBy("doc_id").agg(F.sum("members").alias("weight")), "weights")
+    central = F.max_by("doc_id", F.struct("weight", -F.col("doc_id")))
+    leaders = staged(members.join(weights, "doc_id").groupBy("band").agg(central.alias("leader")), "leaders")
+    ends = F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")
+    stars = staged(members.join(leaders, "band").where("doc_id <> leader").select(*ends).distinct(), "pairs")
+    least = fewest_matches(percent / 100, miss)
+    links = staged(_verified(staged(_likely(stars, firsts, least), "likely-pairs"), texts, shingle_words, percent), "links")
     labels = components(links)
 
     placed = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     open_ = staged(placed.join(apart.where("least < most").select("band"), "band"), "open-buckets")
-    other = open_.select("band", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("size_b"))
-    alike = f"100 * least(n_shingles, size_b) >= {percent} * greatest(n_shingles, size_b)"
-    rest = staged(
-        open_.withColumnRenamed("doc_id", "a").join(other, "band").where(f"component <> of_b and a < b and {alike}")
-        .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"),
-        "pairs",
-    )
-    if not rest.isEmpty():
-        more = staged(_links(rest, firsts, texts, shingle_words, percent, miss), "links")
-        if not more.isEmpty():
-            labels = components(links.union(more))
+    more = staged(_verified(staged(_likely_pairs(open_, firsts, least), "likely-pairs"), texts, shingle_words, percent), "links")
+    if not more.isEmpty():
+        labels = components(links.union(more))
 
     groups = staged(
         classes.join(labels.withColumnRenamed("node", "first"), "first", "left")
