@@ -16,9 +16,9 @@ least a given part of the shingles that either has.  The steps are:
 In a bucket of many near copies, comparing each member with one of them usually
 connects them all.  That one is the member whose bands most others share, as a
 rule the text that the others were copied from.  Members that are still apart
-after that are compared by their signatures in blocks, and only likely pairs
-leave a block.  So no link between components is lost, and a large group never
-produces all its pairs as rows.
+after that are compared and verified in blocks, and a block reports only the
+links that join something.  So no link between components is lost, and a large
+group never produces all its pairs as rows.
 """
 
 from __future__ import annotations
@@ -114,14 +114,14 @@ def _pruned(batches: Iterator[pa.RecordBatch], least: list[int]) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([batch.column(k).take(pa.array(alive)) for k in (0, 1)], ["a", "b"])
 
 
-def _block_pairs(members: pa.Table, least: list[int]) -> pa.Table:
-    """The likely pairs between two blocks of a bucket, or within one; only these leave the task."""
+def _block_links(members: pa.Table, least: list[int], percent: int) -> pa.Table:
+    """Verified links between two blocks of a bucket, or within one: enough to join what they join."""
     column = lambda name: members.column(name).to_numpy()
     ids, groups, blocks = column("doc_id"), column("component"), column("block")
     signatures = np.frombuffer(b"".join(members.column("signature").to_pylist()), np.uint16).reshape(len(ids), -1)
     one, other = np.flatnonzero(blocks == column("low")), np.flatnonzero(blocks == column("high"))
     here, there = np.ascontiguousarray(signatures[one].T), np.ascontiguousarray(signatures[other].T)
-    alive = (groups[one][:, None] != groups[other]) & ((one[0] != other[0]) | (ids[one][:, None] < ids[other])) if len(one) and len(other) else np.zeros((0, 0), bool)
+    alive = groups[one][:, None] != groups[other]
     matches = np.zeros(alive.shape, np.uint16)
     for k, fewest in enumerate(least):
         if not alive.any():
@@ -129,18 +129,37 @@ def _block_pairs(members: pa.Table, least: list[int]) -> pa.Table:
         for hashed in range(k * BATCH, (k + 1) * BATCH):
             matches += here[hashed][:, None] == there[hashed]
         alive &= matches >= fewest
-    a, b = np.nonzero(alive)
-    a, b = ids[one[a]], ids[other[b]]
-    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-
-def _likely_pairs(members: DataFrame, firsts: DataFrame, least: list[int]) -> DataFrame:
-    """Likely pairs across components among the members of each bucket, compared block by block."""
-    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(sizes, "band").join(firsts.select("doc_id", "signature"), "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    met = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-    rows = met.select("band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "doc_id", "component", "signature")
-    return rows.groupBy("band", "low", "high").applyInArrow(lambda group: _block_pairs(group, least), "a long, b long").distinct()
+    lists = members.column("shingles").combine_chunks()
+    at, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+    _, joined = np.unique(groups, return_inverse=True)
+    links = []
+    rows, columns = np.nonzero(alive)
+    for k in np.argsort(-matches[rows, columns].astype(np.int64), kind="stable"):
+        a, b = one[rows[k]], other[columns[k]]
+        if joined[a] == joined[b]:
+            continue
+        first, second = values[at[a] : at[a + 1]], values[at[b] : at[b + 1]]
+        shared = len(np.intersect1d(first, second, assume_unique=True))
+        if 100 * shared >= percent * (len(first) + len(second) - shared):
+            links.append((ids[a], ids[b]))
+            joined[joined == joined[b]] = joined[a]
+    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+
+
+def _links_across(members: DataFrame, firsts: DataFrame, texts: DataFrame, size: int, percent: int, least: list[int]) -> DataFrame:
+    """Links between components among the members of each bucket, found block by block."""
+    blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    wanted = staged(members.select("doc_id").distinct(), "open-documents")
+    sets = staged(
+        texts.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(lambda batches: _sets(batches, size), "doc_id long, shingles array<long>"),
+        "shingle-sets",
+    )
+    known = firsts.join(wanted, "doc_id").select("doc_id", "signature").join(sets, "doc_id")
+    dealt = members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    met = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")).join(known, "doc_id")
+    rows = met.select("band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "doc_id", "component", "signature", "shingles")
+    return rows.groupBy("band", "low", "high").applyInArrow(lambda group: _block_links(group, least, percent), "a long, b long")
 
 
 def _likely(pairs: DataFrame, firsts: DataFrame, least: list[int]) -> DataFrame:
@@ -208,7 +227,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     open_ = staged(placed.join(apart.where("least < most").select("band"), "band"), "open-buckets")
-    more = staged(_verified(staged(_likely_pairs(open_, firsts, least), "likely-pairs"), texts, shingle_words, percent), "links")
+    more = staged(_links_across(open_, firsts, texts, shingle_words, percent, least), "links")
     if not more.isEmpty():
         labels = components(links.union(more))
 
