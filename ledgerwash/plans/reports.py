@@ -493,7 +493,7 @@ def notebook_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "two_letter_codes": (profile.value_counts(
             raw.where(F.col("StockCode").rlike(P.ENDS_DIGITS_TWO_LETTERS)), "StockCode"), "StockCode"),
         "countries": (profile.value_counts(raw, "Country"), "Country"),
-        "descriptions": (profile.value_counts(raw, "Description"), "Description"),
+        "top_descriptions": (profile.value_counts(raw, "Description"), "Description"),
         "after_cleansing": (validate.post_clean_checks(cleansed), "check"),
         "before_after": (cleanse.profile_before_after(raw)
                          .withColumn("item", F.concat_ws(":", "stage", "column_name")), "item"),

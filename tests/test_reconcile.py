@@ -83,7 +83,7 @@ def test_listings_are_whole(spark, odd):
     counts = {r["section"]: r["count"] for r in report.collect()}
     two_letters = raw.where(F.col("StockCode").rlike(P.ENDS_DIGITS_TWO_LETTERS))
     assert counts["two_letter_codes"] == two_letters.select("StockCode").distinct().count()
-    for section, column in (("countries", "Country"), ("descriptions", "Description")):
+    for section, column in (("countries", "Country"), ("top_descriptions", "Description")):
         assert counts[section] == raw.select(column).distinct().count()
 
 
