@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from ledgerwash.llm.ngram_model import FEATURES, Example, characters, follow_the_leader, grams, means, softmax, temperature
+from ledgerwash.llm.ngram_model import FEATURES, Example, characters, follow_the_leader, grams, means, packed, softmax, temperature, unpacked
 from ledgerwash.llm.words import Texts, slices
 
 SIZES = (2, 3)
@@ -56,16 +56,13 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch.column(0)):
             found, begins = _features(texts)
-            rows = []
+            vectors, shares = [], []
             for a, b in zip(begins[:-1], begins[1:], strict=True):
                 counts = np.concatenate([np.bincount(x[a:b], minlength=FEATURES) for x in found])
-                at = np.flatnonzero(counts)
-                rows.append((at, counts[at] / max(1, b - a)))
+                vectors.append(np.flatnonzero(counts))
+                shares.append(counts[vectors[-1]] / max(1, b - a))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1).slice(texts.first, texts.n), pa.array([x for x, _ in rows], pa.list_(pa.int32())),
-                 pa.array([x for _, x in rows], pa.list_(pa.float32()))],
-                ["lang", "features", "shares"],
-            )
+                [batch.column(1).slice(texts.first, texts.n), *packed(vectors, shares)], ["lang", "features", "shares"])
 
 
 def fit_languages(labelled: DataFrame, sample: int = 1500) -> LanguageModel:
@@ -90,12 +87,12 @@ def fit_languages(labelled: DataFrame, sample: int = 1500) -> LanguageModel:
 
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
-    rows = labelled.where(chosen).select("text", "lang").mapInArrow(_vectors, "lang string, features array<int>, shares array<float>").collect()
+    rows = labelled.where(chosen).select("text", "lang").mapInArrow(_vectors, "lang string, features binary, shares binary").collect()
     number = {lang: k for k, lang in enumerate(languages)}
     examples = []
     for row in sorted(rows, key=lambda r: (r["lang"], r["features"], r["shares"])):
-        at = np.array(row["features"], int)
-        examples.append(Example(at, np.array(row["shares"]) * idf[at] * SCALE, number[row["lang"]]))
+        at, shares = unpacked(row)
+        examples.append(Example(at, shares * idf[at] * SCALE, number[row["lang"]]))
     held = examples[::5]
     weights = follow_the_leader([x for k, x in enumerate(examples) if k % 5] or examples, len(idf), len(languages))
     return LanguageModel(languages, (weights * idf[:, None] * SCALE / temperature(held, weights)).astype(np.float32))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Row
 
 from ledgerwash.llm.words import Texts
 
@@ -69,6 +71,15 @@ class Example:
     label: int
 
 
+def packed(features: list[np.ndarray], shares: list[np.ndarray]) -> list[pa.Array]:
+    """Two binary columns of feature numbers and values, so that collecting them makes no Python object for each number."""
+    return [pa.array([x.astype(kind).tobytes() for x in column], pa.binary()) for column, kind in ((features, np.int32), (shares, np.float32))]
+
+
+def unpacked(row: Row) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(row["features"], np.int32), np.frombuffer(row["shares"], np.float32)
+
+
 def follow_the_leader(examples: list[Example], features: int, classes: int, epochs: int = 4, rate: float = 0.5,
                       l1: float = 0.02, l2: float = 0.01) -> np.ndarray:
     """Weights by follow-the-regularised-leader steps with elastic-net penalties."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from ledgerwash.llm.ngram_model import BITS, FEATURES, Example, characters, follow_the_leader, grams, means, softmax, temperature
+from ledgerwash.llm.ngram_model import BITS, FEATURES, Example, characters, follow_the_leader, grams, means, packed, softmax, temperature, unpacked
 from ledgerwash.llm.words import Texts, keys_of, slices, windows
 
 MIN_WORDS = 50
@@ -68,9 +68,7 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 features.append(np.flatnonzero(parts))
                 shares.append(parts[features[-1]])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1).slice(texts.first, texts.n), pa.array(features, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
-                ["good", "features", "shares"],
-            )
+                [batch.column(1).slice(texts.first, texts.n), *packed(features, shares)], ["good", "features", "shares"])
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 3000) -> np.ndarray:
@@ -87,12 +85,13 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 3000) ->
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     rows = (
         documents.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null").join(F.broadcast(chosen), "doc_id")
-        .select("text", "good").mapInArrow(_vectors, "good int, features array<int>, shares array<float>").collect()
+        .select("text", "good").mapInArrow(_vectors, "good int, features binary, shares binary").collect()
     )
-    examples = [
-        Example(np.array(r["features"], int), np.array(r["shares"]) * SCALE, r["good"])
-        for r in sorted(rows, key=lambda r: (r["good"], r["features"], r["shares"])) if r["features"]
-    ]
+    examples = []
+    for row in sorted(rows, key=lambda r: (r["good"], r["features"], r["shares"])):
+        at, shares = unpacked(row)
+        if len(at):
+            examples.append(Example(at, shares.astype(float) * SCALE, row["good"]))
     weights = follow_the_leader([x for k, x in enumerate(examples) if k % 5] or examples, 2 * FEATURES, 2)
     weights[FEATURES - 1 :: FEATURES] = 0
     return (weights * SCALE / temperature(examples[::5], weights)).astype(np.float32)
