@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerwash.functions import patterns as P
 from ledgerwash.functions import rules as R
-from ledgerwash.operators import audit, boxplot, cleanse, profile, validate
+from ledgerwash.operators import audit, baskets, boxplot, cleanse, profile, validate
 from ledgerwash.plans import jobs
 from ledgerwash.schemas import (
     CLEANSED_COLUMNS, CLEANSED_SCHEMA, NUMERIC_SOURCE_COLUMNS, PUBLISHED_SCHEMA, SOURCE_COLUMNS,
@@ -378,6 +378,11 @@ def recover_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse.recover_descriptions(invoice_lines(spark, data_dir))
 
 
+def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share at least one basket in a hundred, and how strongly each implies the other."""
+    return baskets.basket_pairs(invoice_lines(spark, data_dir))
+
+
 def net_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales, credits and net amount per country, each file's newest landing counted once."""
     return audit.net_sales_by_month(audit.latest_landings(invoice_lines(spark, data_dir)))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from ledgerwash.__main__ import distinct_names
 from ledgerwash.functions import patterns as P
-from ledgerwash.operators import audit, boxplot, cleanse, profile
+from ledgerwash.operators import audit, baskets, boxplot, cleanse, profile
 from ledgerwash.plans import jobs, reports
 from ledgerwash.schemas import PUBLISHED_SCHEMA, RAW_SCHEMA
 from ledgerwash.sources.csv_lines import parse_landed_lines
@@ -46,6 +46,16 @@ def test_net_sales_round_prices_to_cents(spark):
     assert [str(found[x]) for x in ("sales", "credits", "net")] == ["3.03", "2.00", "1.03"]
 
 
+def test_basket_pairs_ignore_repeats_and_unknown_codes(spark):
+    sold = [("100001", "10000"), ("100001", "10000"), ("100001", "20000"), ("100002", "10000"), ("100002", "FEE"), ("100003", "20000"), ("100003", None)]
+    lines = spark.createDataFrame([(*x, 1, "f") for x in sold] + [("100002", "20000", -1, "f")], "InvoiceNo string, StockCode string, Quantity int, file_name string")
+    (found,) = baskets.basket_pairs(lines, 33).collect()
+    assert (found["item_a"], found["item_b"], found["baskets"]) == ("10000", "20000", 1)
+    assert [found[x] for x in ("support", "confidence_ab", "confidence_ba", "lift")] == pytest.approx([1 / 3, 1 / 2, 1 / 2, 3 / 4])
+    assert baskets.basket_pairs(lines, 34).isEmpty()
+    assert baskets.basket_pairs(lines.limit(0)).isEmpty()
+
+
 def test_invoice_totals_cover_all_lines(spark, odd):
     totals = reports.invoice_totals(spark, odd)
     assert totals.agg(F.sum("lines")).first()[0] == reports.invoice_lines(spark, odd).count()
