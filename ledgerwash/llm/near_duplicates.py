@@ -148,16 +148,29 @@ def _block_links(members: pa.Table, least: list[int], percent: int) -> pa.Table:
 
 
 def _links_across(members: DataFrame, firsts: DataFrame, texts: DataFrame, size: int, percent: int, least: list[int]) -> DataFrame:
-    """Links between components among the members of each bucket, found block by block."""
-    blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    """Links between components among the members of each bucket, found block by block.
+
+    A bucket of several blocks keeps its largest component apart from the rest.
+    The rest meets every block, but the largest component's blocks don't meet
+    each other.
+    """
+    most, total = F.max("count"), F.sum("count")
+    rest = F.when(total <= BLOCK, 1).otherwise(F.ceil((total - most) / BLOCK)).cast("int")
+    every = F.when(total <= BLOCK, 1).otherwise(rest + F.ceil(most / BLOCK)).cast("int")
+    largest = F.max_by("component", F.struct("count", "component"))
+    blocks = staged(
+        members.groupBy("band", "component").count().groupBy("band").agg(largest.alias("largest"), rest.alias("rest"), every.alias("every")), "blocks")
     wanted = staged(members.select("doc_id").distinct(), "open-documents")
     sets = staged(
         texts.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(lambda batches: _sets(batches, size), "doc_id long, shingles array<long>"),
         "shingle-sets",
     )
     known = firsts.join(wanted, "doc_id").select("doc_id", "signature").join(sets, "doc_id")
-    dealt = members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    met = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")).join(known, "doc_id")
+    place, apart = F.xxhash64("doc_id"), F.greatest(F.col("every") - F.col("rest"), F.lit(1))
+    block = F.when(F.col("component") == F.col("largest"), F.col("every") - 1 - F.pmod(place, apart)).otherwise(F.pmod(place, "rest"))
+    dealt = members.join(blocks, "band").withColumn("block", block.cast("int"))
+    partners = F.when(F.col("block") < F.col("rest"), F.col("every")).otherwise(F.col("rest"))
+    met = dealt.select("*", F.explode(F.sequence(F.lit(0), partners - 1)).alias("with")).join(known, "doc_id")
     rows = met.select("band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "doc_id", "component", "signature", "shingles")
     return rows.groupBy("band", "low", "high").applyInArrow(lambda group: _block_links(group, least, percent), "a long, b long")
 
