@@ -69,8 +69,8 @@ def fit_languages(labelled: DataFrame, sample: int = 1500) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of rows that have both.
 
     Document frequencies cover all rows.  The weights see about ``sample``
-    rows of each language, chosen by a hash of their text, so what reaches the
-    Spark driver depends on the number of languages only.
+    texts of each language, chosen by a hash and each taken once, so what
+    reaches the Spark driver depends on the number of languages only.
     """
     labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     labelled = labelled.where("text is not null and lang is not null")
@@ -87,7 +87,7 @@ def fit_languages(labelled: DataFrame, sample: int = 1500) -> LanguageModel:
 
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
-    rows = labelled.where(chosen).select("text", "lang").mapInArrow(_vectors, "lang string, features binary, shares binary").collect()
+    rows = labelled.where(chosen).select("text", "lang").distinct().mapInArrow(_vectors, "lang string, features binary, shares binary").collect()
     number = {lang: k for k, lang in enumerate(languages)}
     examples = []
     for row in sorted(rows, key=lambda r: (r["lang"], r["features"], r["shares"])):

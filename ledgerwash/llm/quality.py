@@ -75,17 +75,18 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 3000) ->
     """Weights from the documents whose ``quality`` in ``labels`` is 0 or 1.
 
     About ``sample`` documents of either kind are used, chosen by a hash of
-    their ids, so the labels that are broadcast stay few.  Without labels of both kinds the weights are 0.
+    their ids, so the labels that are broadcast stay few.  Equal texts count
+    once.  Without labels of both kinds the weights are 0.
     """
     labels = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("good"))
     sizes = {r["good"]: r["count"] for r in labels.groupBy("good").count().collect()}
     if len(sizes) < 2:
         return np.zeros((2 * FEATURES, 2), np.float32)
     share = F.when(F.col("good") == 1, min(1.0, sample / sizes[1])).otherwise(min(1.0, sample / sizes[0]))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
     rows = (
         documents.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null").join(F.broadcast(chosen), "doc_id")
-        .select("text", "good").mapInArrow(_vectors, "good int, features binary, shares binary").collect()
+        .select("text", "good").distinct().mapInArrow(_vectors, "good int, features binary, shares binary").collect()
     )
     examples = []
     for row in sorted(rows, key=lambda r: (r["good"], r["features"], r["shares"])):

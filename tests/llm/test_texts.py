@@ -44,9 +44,10 @@ def _plain(documents) -> dict[int, str]:
     return {r["doc_id"]: r["text"] or "" for r in documents.select("doc_id", "text").collect()}
 
 
-def test_near_duplicates(documents):
+def _groups(texts: dict[int, str]) -> dict[int, tuple[int, int, bool]]:
+    """Near-duplicate groups by comparing all pairs."""
     sets = {}
-    for k, text in _plain(documents).items():
+    for k, text in texts.items():
         words = WORD.findall(re.sub("[A-Z]+", lambda x: x[0].lower(), text))
         sets[k] = set(zip(words, words[1:], strict=False)) or ({tuple(words)} if words else set())
     group = {k: k for k in sets}
@@ -56,9 +57,32 @@ def test_near_duplicates(documents):
                 shared = len(sets[a] & sets[b])
                 if shared and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
                     group[a] = min(group[a], group[b])
+    return {k: (len(sets[k]), group[k], group[k] == k) for k in sets}
+
+
+def _found_groups(documents) -> dict[int, tuple[int, int, bool]]:
     found = near_duplicates.near_duplicates(documents, shingle_words=2).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == {
-        k: (len(sets[k]), group[k], group[k] == k) for k in sets}
+    return {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found}
+
+
+def test_near_duplicates(documents):
+    assert _found_groups(documents) == _groups(_plain(documents))
+
+
+def test_near_copies_that_no_single_text_connects(spark, monkeypatch):
+    """Each text differs from the one before it in a few words, so only neighbours are alike."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2)
+    rng, texts = random.Random(3), []
+    words = [f"w{k}" for k in range(200)]
+    for _ in range(60):
+        for at in rng.sample(range(200), 6):
+            words[at] = f"v{rng.random()}"
+        texts.append(" ".join(words))
+    rng.shuffle(texts)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = _groups(dict(enumerate(texts)))
+    assert {group for _, group, _ in expected.values()} == {0}
+    assert _found_groups(documents) == expected
 
 
 def test_pruning_keeps_similar_pairs():
@@ -111,6 +135,18 @@ def test_quality_learns_from_labels(spark):
     assert all((r["chance"] > 0.5) == (r["row"]["quality"] == 1) for r in judged)
 
 
+def test_training_sample_holds_each_text_once(spark, monkeypatch):
+    """A text that makes up most of the corpus reaches the Spark driver once, for either model."""
+    seen = []
+    monkeypatch.setattr(language, "follow_the_leader", lambda examples, features, classes: seen.append(len(examples)) or np.zeros((features, classes)))
+    monkeypatch.setattr(quality, "follow_the_leader", lambda examples, features, classes: seen.append(len(examples)) or np.zeros((features, classes)))
+    rows = [(k, "the same words" if k < 900 else f"own words {k}", "aa") for k in range(904)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    language.fit_languages(documents)
+    quality.fit_quality(documents, documents.selectExpr("doc_id", "int(doc_id % 2) as quality"))
+    assert seen == [4, 4]
+
+
 def test_languages(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
     model = language.fit_languages(rows.where("doc_id % 4 > 0"), sample=150)
