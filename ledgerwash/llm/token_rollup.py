@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwash.llm.staging import staged
 from ledgerwash.llm.tokens import encoder
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -49,13 +50,13 @@ def commit(changes: DataFrame, path: str, batch: str) -> None:
     """
     signed = F.explode(F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").cast(COUNT).alias("of")),
                                F.struct(F.lit(1).alias("sign"), F.col("after").cast(COUNT).alias("of")))).alias("entry")
-    sums = (
+    sums = staged(
         changes.select(signed).where("entry.of is not null").select("entry.sign", "entry.of.*").groupBy(*KEYS)
-        .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.coalesce("tokens", F.lit(0))).alias("tokens"))
+        .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.coalesce("tokens", F.lit(0))).alias("tokens")),
+        "signed-sums",
     )
-    named = sums.agg(F.count("*").alias("rows"), F.collect_list(F.struct(*KEYS, "documents", "tokens")).alias("sums"))
-    rows = named.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), "rows", F.explode("sums").alias("sum"))
-    rows.select("batch", "attempt", "rows", "sum.*").write.mode("append").parquet(path)
+    names = F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), F.lit(sums.count()).cast("long").alias("rows")
+    sums.select(*names, "*").write.mode("append").parquet(path)
 
 
 def totals(spark: SparkSession, path: str) -> DataFrame:
