@@ -1,7 +1,7 @@
 """Words, hashes and counts of whole Arrow columns of text, without a loop per word.
 
 A word is a run of bytes other than space and the five ASCII controls from tab
-to carriage return.  A batch of texts is cut into slices of about two million
+to carriage return.  A batch of texts is cut into slices of about half a million
 bytes, so working memory does not depend on the size of an Arrow batch; only a
 single longer text makes a slice of its own.
 """
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 #: Documents in a slice, so that a document's number fits in the bits above a shingle's hash.
 SLICE_DOCS = 1 << 12
 
