@@ -69,24 +69,26 @@ def fit_languages(labelled: DataFrame, sample: int = 1500) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of rows that have both.
 
     Document frequencies cover all rows.  The weights see about ``sample``
-    texts of each language, chosen by a hash and each taken once, so what
+    different texts of each language, or all if it has fewer, chosen by a hash
+    and each taken once.  So copies don't crowd out other texts, and what
     reaches the Spark driver depends on the number of languages only.
     """
     labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     labelled = labelled.where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    languages = sorted(counts)
+    key = F.xxhash64("text")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.count_distinct(key).alias("texts")).collect()
+    languages = sorted(r["lang"] for r in sizes)
     if not languages:
         return LanguageModel([], np.zeros((len(SIZES) * FEATURES, 0), np.float32))
     seen = np.zeros(len(SIZES) * FEATURES)
     frequencies = labelled.select("text").mapInArrow(_frequencies, "feature int, texts long")
     for row in frequencies.groupBy("feature").agg(F.sum("texts").alias("texts")).toLocalIterator():
         seen[row["feature"]] = row["texts"]
-    idf = np.log((1 + sum(counts.values())) / (1 + seen)) + 0.1
+    idf = np.log((1 + sum(r["rows"] for r in sizes)) / (1 + seen)) + 0.1
     idf[FEATURES - 1 :: FEATURES] = 0
 
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, sample / r["texts"]))])
+    chosen = F.pmod(key, F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
     rows = labelled.where(chosen).select("text", "lang").distinct().mapInArrow(_vectors, "lang string, features binary, shares binary").collect()
     number = {lang: k for k, lang in enumerate(languages)}
     examples = []

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from ledgerwash.llm.ngram_model import BITS, FEATURES, Example, characters, follow_the_leader, grams, means, packed, softmax, temperature, unpacked
+from ledgerwash.llm.staging import staged
 from ledgerwash.llm.words import Texts, keys_of, slices, windows
 
 MIN_WORDS = 50
@@ -74,18 +75,20 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 3000) -> np.ndarray:
     """Weights from the documents whose ``quality`` in ``labels`` is 0 or 1.
 
-    About ``sample`` documents of either kind are used, chosen by a hash of
-    their ids, so the labels that are broadcast stay few.  Equal texts count
-    once.  Without labels of both kinds the weights are 0.
+    About ``sample`` different texts of either kind are used, or all if there
+    are fewer, chosen by a hash and each taken once, so what is broadcast stays
+    small.  Without labelled texts of both kinds the weights are 0.
     """
     labels = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("good"))
-    sizes = {r["good"]: r["count"] for r in labels.groupBy("good").count().collect()}
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null").withColumn("key", F.xxhash64("text"))
+    known = staged(texts.select("doc_id", "key").join(labels, "doc_id").select("key", "good").distinct(), "labelled-texts")
+    sizes = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
     if len(sizes) < 2:
         return np.zeros((2 * FEATURES, 2), np.float32)
     share = F.when(F.col("good") == 1, min(1.0, sample / sizes[1])).otherwise(min(1.0, sample / sizes[0]))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
+    chosen = known.where(F.pmod("key", F.lit(1 << 20)) < share * (1 << 20))
     rows = (
-        documents.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null").join(F.broadcast(chosen), "doc_id")
+        texts.select("text", "key").join(F.broadcast(chosen), "key")
         .select("text", "good").distinct().mapInArrow(_vectors, "good int, features binary, shares binary").collect()
     )
     examples = []

@@ -147,6 +147,19 @@ def test_training_sample_holds_each_text_once(spark, monkeypatch):
     assert seen == [4, 4]
 
 
+def test_copies_leave_the_training_sample_to_other_texts(spark, monkeypatch):
+    """With fewer different texts than the sample holds, all are learnt from, however often one is copied."""
+    seen = []
+    count = lambda examples, features, classes: seen.append(len(examples)) or np.zeros((features, classes))
+    monkeypatch.setattr(language, "follow_the_leader", count)
+    monkeypatch.setattr(quality, "follow_the_leader", count)
+    rows = [(k, "the same words" if k < 4000 else f"own words {k}", "aa") for k in range(4040)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    language.fit_languages(documents, sample=50)
+    quality.fit_quality(documents, documents.selectExpr("doc_id", "int(doc_id % 2) as quality"), sample=50)
+    assert seen == [41 - 9, 42 - 9]  # every fifth is held back
+
+
 def test_languages(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
     model = language.fit_languages(rows.where("doc_id % 4 > 0"), sample=150)
