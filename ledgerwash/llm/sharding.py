@@ -7,7 +7,8 @@ drawn first.  Then each block permutes its rows and deals them out by its row of
 the matrix, and each place permutes what it has received.
 
 A place is a shard or a part of one, so no sort covers more than about
-``block_rows`` rows.  Blocks, permutations and matrix follow from the rows'
+``block_rows`` rows.  Smaller tables are cut into blocks too, at least one for
+each shard, so that tasks share the work at any size.  Blocks, permutations and matrix follow from the rows'
 values and the seed alone: a task that runs again after a lost executor gives
 the same rows the same slots.
 """
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: Most blocks and places, and so the bound on the matrix: at most this squared.
 MOST_BLOCKS = 1024
+#: Fewest blocks, for tables that go to fewer shards.
+LEAST_BLOCKS = 32
 
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
@@ -69,7 +72,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, block_rows: int = 5_000_00
     spark, names = rows.sparkSession, [x for x in rows.columns if x not in ("shard", "slot")]
     row = F.struct(*[F.col(f"`{x}`") for x in names])
     total = rows.count()
-    parts = min(MOST_BLOCKS, ceil(total / block_rows)) or 1
+    parts = min(MOST_BLOCKS, max(LEAST_BLOCKS, shards, ceil(total / block_rows)))
     inner = ceil(parts / shards)
     sizes = [total // shards + (k < total % shards) for k in range(shards)]
     places = [size // inner + (k < size % inner) for size in sizes for k in range(inner)]

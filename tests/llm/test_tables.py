@@ -47,6 +47,16 @@ def test_shards_are_exact_and_gapless(spark):
     assert sharding.shuffle_into_shards(rows.limit(0), 7).isEmpty()
 
 
+@pytest.mark.parametrize("shards", [1, 40])
+def test_small_tables_are_dealt_from_many_blocks(spark, monkeypatch, shards):
+    drawn, draw = [], sharding.communication_matrix
+    monkeypatch.setattr(sharding, "communication_matrix", lambda *given: drawn.append(draw(*given)) or drawn[-1])
+    found = Counter(r["shard"] for r in sharding.shuffle_into_shards(spark.range(4000), shards).collect())
+    assert set(found.values()) == {4000 // shards}
+    sent = np.array(drawn[0])
+    assert sent.sum() == 4000 and sent.sum(1).max() < 400 and (np.count_nonzero(sent, axis=1) > 1).all()
+
+
 def test_drawn_counts_follow_the_hypergeometric_law():
     rng = np.random.default_rng(3)
     for good, bad, drawn in ((5, 9, 6), (400, 100, 250), (3 * 10**10, 10**10, 10**6)):
