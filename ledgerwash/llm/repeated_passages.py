@@ -10,9 +10,9 @@ id.  Windows are judged on the texts as given, not on what is left of them.
 2. Only windows whose phrase recurs in another document are hashed whole.
    Grouping them by hash confirms the recurring passages and the first
    document of each.
-3. The passages to cut from a shard of documents become one Aho-Corasick
-   automaton over words.  The shard's documents stream through it, and every
-   occurrence after a passage's first document is cut.
+3. Joining the windows with the recurring ones gives every place to cut.  The
+   passages at these places become one Aho-Corasick automaton for each slice
+   of documents, which marks their words; it finds no places of its own.
 
 A document that repeats an earlier one from end to end is known by one hash
 and skips steps 2 and 3.
@@ -101,7 +101,7 @@ def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
 
 
 def _occurrences(texts: Texts, ids: list, repeats: list, size: int) -> np.ndarray:
-    """Marks of the words to cut, found by one automaton over this shard's passages."""
+    """Marks of the words to cut: the passages at the starts in ``repeats``, matched by one automaton."""
     removed = np.zeros(len(texts.starts) + 1, np.int64)
     words = (texts.hashes() >> _U(33)).astype(np.int64)
     passages = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
