@@ -38,7 +38,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that an earlier document has, and drop documents that have nothing else."""
-    cut = without_repeats(docs).where("n_removed < n_words or n_words = 0")
+    cut = without_repeats(docs, as_written=True).where("n_removed < n_words or n_words = 0")
     changed = F.col("n_removed") > 0
     new = {"text": F.when(changed, F.col("kept_text")).otherwise(F.col("row.text")),
            "n_chars": F.when(changed, F.length("kept_text")).otherwise(F.col("row.n_chars"))}

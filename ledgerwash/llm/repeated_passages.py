@@ -129,6 +129,22 @@ def _occurrences(texts: Texts, ids: list, repeats: list, size: int) -> np.ndarra
     return np.cumsum(removed[:-1]) > 0
 
 
+def _shown(texts: Texts, data: np.ndarray, shown: np.ndarray) -> pa.Array:
+    """The marked bytes of each text."""
+    offsets = np.zeros(len(data) + 1, np.int64)
+    np.cumsum(shown, out=offsets[1:])
+    return pa.LargeStringArray.from_buffers(texts.n, pa.py_buffer(offsets[texts.offsets]), pa.py_buffer(data[shown])).cast(pa.string())
+
+
+def without_spans(texts: Texts, removed: np.ndarray) -> pa.Array:
+    """Each text as written, less every run of removed words with the white space inside the run."""
+    edges, numbers = np.zeros(len(texts.data) + 1, np.int8), np.flatnonzero(removed)
+    goes_on = (np.diff(numbers, append=-1) == 1) & (np.diff(texts.text_of_word()[numbers], append=-1) == 0)
+    np.add.at(edges, texts.starts[numbers], 1)
+    np.add.at(edges, np.where(goes_on, np.append(texts.starts, 0)[numbers + 1], texts.ends[numbers]), -1)
+    return _shown(texts, texts.data, np.cumsum(edges[:-1], dtype=np.int8) == 0)
+
+
 def joined_words(texts: Texts, kept: np.ndarray) -> pa.Array:
     """The kept words of each text, joined by one space."""
     edges, numbers = np.zeros(len(texts.data) + 2, np.int8), np.flatnonzero(kept)
@@ -137,13 +153,10 @@ def joined_words(texts: Texts, kept: np.ndarray) -> pa.Array:
     np.add.at(edges, texts.starts[numbers], 1)
     np.add.at(edges, texts.ends[numbers] + ~last, -1)
     shown = np.cumsum(edges[: len(texts.data)], dtype=np.int8) > 0
-    data = np.where(texts.inside, texts.data, np.uint8(0x20))[shown]
-    offsets = np.zeros(len(texts.data) + 1, np.int64)
-    np.cumsum(shown, out=offsets[1:])
-    return pa.LargeStringArray.from_buffers(texts.n, pa.py_buffer(offsets[texts.offsets]), pa.py_buffer(data)).cast(pa.string())
+    return _shown(texts, np.where(texts.inside, texts.data, np.uint8(0x20)), shown)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], size: int, as_written: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, whole = batch.column(0), batch.column(2)
         for texts in slices(batch.column(1)):
@@ -153,17 +166,19 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
             sums = np.concatenate([[0], np.cumsum(removed)])
             yield pa.RecordBatch.from_arrays(
                 [part(batch.column(4)), pa.array(texts.n_words, pa.int64()), pa.array(np.diff(sums[texts.word_at]), pa.int64()),
-                 joined_words(texts, ~removed)],
+                 without_spans(texts, removed) if as_written else joined_words(texts, ~removed)],
                 ["row", "n_words", "n_removed", "kept_text"],
             )
 
 
-def without_repeats(documents: DataFrame, size: int = 50, carried: list[str] | None = None) -> DataFrame:
+def without_repeats(documents: DataFrame, size: int = 50, carried: list[str] | None = None, as_written: bool = False) -> DataFrame:
     """Cut windows of ``size`` words that also start in a document with a smaller id.
 
     Reads ``doc_id`` and ``text`` and returns for each row ``row``, a struct of
     the input's columns or those in ``carried``, with ``n_words``, ``n_removed``
-    and ``kept_text``, the words that stay joined by one space.  Words are compared as they are, in whole texts.
+    and ``kept_text``, the words that stay joined by one space; with
+    ``as_written``, the text with its own white space, less the cut passages.
+    Words are compared as they are, in whole texts.
     A null text counts as empty, a text shorter than a window loses nothing,
     and nor does a row without an id.  ``size`` is at least 16.
     """
@@ -199,7 +214,7 @@ def without_repeats(documents: DataFrame, size: int = 50, carried: list[str] | N
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), row.alias("row"))
     rows = rows.join(cuts, "doc_id", "left").select("doc_id", "text", "whole", "repeats", "row")
     counts = [StructField(x, LongType()) for x in ("n_words", "n_removed")]
-    return rows.mapInArrow(lambda batches: _cut(batches, size), StructType([rows.schema["row"], *counts, StructField("kept_text", StringType())]))
+    return rows.mapInArrow(lambda batches: _cut(batches, size, as_written), StructType([rows.schema["row"], *counts, StructField("kept_text", StringType())]))
 
 
 def cut_documents(spark: SparkSession, folder: str) -> DataFrame:

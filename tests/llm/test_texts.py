@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tokenizers
 
+import corpus_pipeline
 from ledgerwash.llm import language, near_duplicates, packing, pieces, quality, repeated_passages
 from ledgerwash.llm.ngram_model import FEATURES
 from ledgerwash.llm.tokens import encoder, vocabulary_path
@@ -110,6 +111,16 @@ def test_repeated_passages(documents):
     assert sum(x[1] for x in expected.values()) > 600
 
 
+def test_pipeline_keeps_the_layout_around_a_cut(spark):
+    words = lambda name, n: " \n".join(f"{name}{k}" for k in range(n))
+    passage, other = words("é", 60), words("o", 55)
+    texts = [f"{passage}\n{other}", f"def f():\n\treturn  1\n\n{passage}\n\n  - ö\t\n{other}\n", f"{other}\n  end", f" a\n\n{passage}", "b\n\tc"]
+    documents = spark.createDataFrame([(k, x, len(x)) for k, x in enumerate(texts)], "doc_id long, text string, n_chars long").coalesce(1)
+    found = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.new_passages(spark, documents, "").collect()}
+    expected = [texts[0], "def f():\n\treturn  1\n\n\n\n  - ö\t\n\n", "\n  end", " a\n\n", texts[4]]
+    assert found == {k: (x, len(x)) for k, x in enumerate(expected)}
+
+
 def test_quality_counts(documents):
     found = quality.judge_quality(documents, np.zeros((2 * FEATURES, 2), np.float32), ["doc_id"]).collect()
     texts = _plain(documents)
