@@ -54,13 +54,16 @@ def write_archives(pages: DataFrame, path: str) -> str:
     """Write a request, a response or revisit, and metadata for every page.
 
     Reads ``page_id``, ``url`` and ``html``; null html is an empty payload, a
-    null address is left out, and so is a page without an id.  Returns the archive's id, which reading needs.
+    null address is left out, and so is a page without an id.  Rows with one id
+    and different payloads are captures of their own; rows that repeat both share
+    their requests and metadata.  An empty table gives an archive without captures.
+    Returns the archive's id, which reading needs.
     """
     archive = str(uuid.uuid4())
     pages = first_copies(pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.replace(F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")), F.lit(" "), F.lit("%20")).alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")).where("page_id is not null"))
-    name = lambda page, part: F.concat(F.lit(f"<urn:capture:{archive}:"), page.cast("string"), F.lit(f":{part}>"))
+    name = lambda page, part: F.concat(F.lit(f"<urn:capture:{archive}:"), F.left("digest", F.lit(8)), F.lit(":"), page.cast("string"), F.lit(f":{part}>"))
     number, revisits = F.col("page_id"), F.col("original").isNotNull()
     target = F.concat(F.lit("WARC-Target-URI: "), F.col("url"))
     capture = name(number, "response")
@@ -106,13 +109,16 @@ def read_archives(spark: SparkSession, path: str, archive: str) -> DataFrame:
     )
 
 
-def assemble(records: DataFrame) -> DataFrame:
+def assemble(records: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per response or revisit, with the requests and metadata of its capture.
 
     Two records belong together when one names the other in ``concurrent_to``,
     or both name the same record.  Columns: ``capture_id``, ``response`` (a
     struct), and the arrays ``requests`` and ``metadata``, empty when there are
     none.  A request or metadata record without a response is left out.
+
+    ``fields`` names the parts of ``response`` to keep, by default all.  Payloads
+    are measured before the join, so without ``payload`` among them none is moved.
     """
     answers = records.where(F.col("record_type").isin("response", "revisit"))
     names = F.explode(F.array_distinct(F.array_compact(F.array("record_id", "concurrent_to"))))
@@ -122,8 +128,11 @@ def assemble(records: DataFrame) -> DataFrame:
     joined = others.join(captures, "name").groupBy("capture_id").agg(
         *[F.collect_set(F.when(F.col("record_type") == kind, part)).alias(name) for kind, name in (("request", "requests"), ("metadata", "metadata"))])
     none = F.array().cast("array<struct<record_id:string,target_uri:string,block:string>>")
-    answer = F.struct("record_type", "target_uri", "refers_to", "payload_digest", F.substring_index("block", _END, 1).alias("http_headers"),
-                      F.expr(f"substring(block, instr(block, '{_END}') + 4)").alias("payload"))
+    payload = F.expr(f"substring(block, instr(block, '{_END}') + 4)")
+    parts = {x: F.col(x) for x in ("record_type", "target_uri", "refers_to", "payload_digest")} | {
+        "http_headers": F.substring_index("block", _END, 1), "payload": payload,
+        "stored_bytes": F.octet_length(payload).cast("long"), "stored_digest": F.sha2(payload, 256)}
+    answer = F.struct(*[parts[x].alias(x) for x in fields or parts])
     return answers.select(F.col("record_id").alias("capture_id"), answer.alias("response")).join(joined, "capture_id", "left").select(
         "capture_id", "response", F.coalesce("requests", none).alias("requests"), F.coalesce("metadata", none).alias("metadata"))
 
@@ -132,13 +141,14 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every row of ``pages``, read the archive back and describe each capture's payload."""
     path = f"{new_run_dir(spark, 'warc')}/archive"
     archive = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
-    captures = assemble(read_archives(spark, path, archive))
+    measures = ["record_type", "target_uri", "refers_to", "payload_digest", "stored_bytes", "stored_digest"]
+    captures = assemble(read_archives(spark, path, archive), measures)
     note = lambda name: F.regexp_extract(F.col("metadata")[0]["block"], rf"{name}: (\d+)", 1).cast("long")
-    payload, stored = F.col("response.payload"), F.col("response.record_type") == "response"
+    stored = F.col("response.record_type") == "response"
     return captures.select(
         note("page-id").alias("page_id"),
-        F.when(stored, F.octet_length(payload)).otherwise(note("payload-length")).cast("long").alias("payload_bytes"),
-        F.when(stored, F.sha2(payload, 256)).otherwise(F.col("response.payload_digest")).alias("payload_digest"),
+        F.when(stored, F.col("response.stored_bytes")).otherwise(note("payload-length")).alias("payload_bytes"),
+        F.when(stored, F.col("response.stored_digest")).otherwise(F.col("response.payload_digest")).alias("payload_digest"),
         F.col("response.record_type").alias("record_type"),
         F.regexp_extract("response.refers_to", r":(-?\d+):response>$", 1).cast("long").alias("refers_to"),
         F.col("response.target_uri").alias("url"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -17,7 +19,7 @@ def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/ b\r\n", long), (2, None, long), (3, "http://c", "short"), (4, "http://d", "short"), (5, "http://e", None), (0, "http://f", "\r\n" * 90)]
     archive = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/a")
     captures = warc.assemble(warc.read_archives(spark, f"{scratch}/a", archive)).collect()
-    found = {int(r["capture_id"].split(":")[3]): r for r in captures}
+    found = {int(r["capture_id"].split(":")[-2]): r for r in captures}
     assert len(found) == len(captures) == len(pages)
     for page, _, html in pages:
         answer = found[page]["response"]
@@ -28,6 +30,24 @@ def test_archives_round_trip(spark, scratch):
     assert found[2]["response"]["refers_to"] == found[1]["capture_id"]
 
 
+def test_pages_with_one_id_keep_their_own_metadata(spark, scratch):
+    pages = [(1, "http://a", "x" * 200), (1, "http://b", "y" * 200), (2, "http://c", "y" * 200), (3, None, None), (3, None, None)]
+    for k, rows in enumerate((pages, [])):
+        archive = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/{k}")
+        found = warc.assemble(warc.read_archives(spark, f"{scratch}/{k}", archive)).collect()
+        assert len(found) == len(rows)
+        for capture in found:
+            assert {x["target_uri"] for x in capture["metadata"]} == {capture["response"]["target_uri"]}
+
+
+def test_payloads_are_not_shuffled_to_measure_them(spark, sf0001):
+    captures = warc.page_captures(spark, sf0001)
+    plan = spark._jvm.PythonSQLUtils.explainString(captures._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert moved and not [x for x in moved if re.search(r"\b(payload|value)#", x)]
+    assert ", stored_bytes, " in plan and ", payload, " not in plan
+
+
 def test_captures_join_through_a_shared_name(spark):
     rows = [("q", "request", None), ("r", "response", "q"), ("m", "metadata", "q"), ("lone", "response", None), ("lost", "metadata", "gone")]
     records = spark.createDataFrame([(a, b, c, None, None, None, "x") for a, b, c in rows],
@@ -76,6 +96,27 @@ def test_rollup_counts_a_batch_once(spark, scratch):
     assert [tuple(r) for r in token_rollup.totals(spark, scratch).collect()] == [("web", None, "t", 1, 5)]
 
 
+def test_the_first_copy_of_a_batch_stays(spark, scratch):
+    schema = f"before {token_rollup.COUNT}, after {token_rollup.COUNT}"
+    insert = lambda tokens: spark.createDataFrame([(None, ("web", "en", "t", x)) for x in tokens], schema)
+    token_rollup.commit(insert([]), scratch, "none")
+    token_rollup.commit(insert([10]), scratch, "one")
+    for tokens in (99, 3, 10, 50):
+        token_rollup.commit(insert([tokens]), scratch, "one")
+        token_rollup.commit(insert([tokens]), scratch, "none")
+    assert [tuple(r) for r in token_rollup.totals(spark, scratch).collect()] == [("web", "en", "t", 1, 10)]
+
+
+def test_the_first_of_two_senders_counts(spark, scratch, monkeypatch):
+    """Neither sender sees the other's copy before it writes its own."""
+    monkeypatch.setattr(token_rollup, "_holds", lambda *_: False)
+    schema = f"before {token_rollup.COUNT}, after {token_rollup.COUNT}"
+    for tokens in range(10, 16):
+        token_rollup.commit(spark.createDataFrame([(None, ("web", "en", "t", tokens))], schema), scratch, "one")
+        time.sleep(0.01)
+    assert [tuple(r) for r in token_rollup.totals(spark, scratch).collect()] == [("web", "en", "t", 1, 10)]
+
+
 def test_hilbert_keys_move_one_cell_at_a_time():
     for size, bits in ((2, 4), (3, 3)):
         cells = np.stack(np.meshgrid(*[np.arange(1 << bits)] * size), -1).reshape(-1, size)
