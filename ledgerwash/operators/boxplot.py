@@ -39,7 +39,8 @@ def exact_quartiles(values: DataFrame) -> DataFrame:
     wanted rank lies and how many values come before it, so no task ever holds
     all distinct values.
     """
-    counts = values.where("value is not null").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("copies"))
+    counts = materialize(
+        values.where("value is not null").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("copies")), "value-copies")
     ranges = materialize(
         counts.repartitionByRange("column_name", "value").withColumn("part", F.spark_partition_id()), "value-counts")
     totals = ranges.groupBy("column_name", "part").agg(F.sum("copies").alias("held"))
@@ -68,8 +69,8 @@ def box_fences(df: DataFrame, columns: list[str], exact: bool = True,
 
     ``exact`` interpolates between observed values.  Otherwise
     ``percentile_approx`` picks observed values within ``1/accuracy`` of the
-    exact rank, in bounded memory.  A column without values has ``n`` 0 and
-    NULL for the rest.
+    exact rank, in bounded memory.  There is at most one row per column, and
+    with ``exact`` none for a column without values.
     """
     values = _stack(df, columns)
     if exact:
@@ -77,8 +78,6 @@ def box_fences(df: DataFrame, columns: list[str], exact: bool = True,
     else:
         q = F.percentile_approx("value", QUARTILES, accuracy)
         stats = values.groupBy("column_name").agg(F.count("value").alias("n"), q.alias("q"))
-    named = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
-    stats = named.join(F.broadcast(stats), "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
     q1, q3 = F.col("q")[0], F.col("q")[2]
     iqr = q3 - q1
     return stats.select(
@@ -96,19 +95,21 @@ def boxplot_stats(df: DataFrame, columns: list[str], exact: bool = True,
 
     The fences are computed once and broadcast; every stacked value is
     joined to its column's fences and the whiskers are aggregated grouped by
-    the fence columns themselves, so no second quartile pass is needed.
-    NULL values take part in the join but not in any aggregate.
+    the fence columns themselves, so no second quartile pass is needed.  A
+    column without values has ``n`` and ``outliers`` 0 and NULL for the rest.
     """
     fences = box_fences(df, columns, exact, accuracy)
     v, lo, hi = F.col("value"), F.col("low_fence"), F.col("high_fence")
-    stats = _stack(df, columns).join(F.broadcast(fences), "column_name", "right").groupBy(*fences.columns).agg(
+    stats = _stack(df, columns).join(F.broadcast(fences), "column_name").groupBy(*fences.columns).agg(
         F.min(F.when(v >= lo, v)).alias("whisker_low"),
         F.max(F.when(v <= hi, v)).alias("whisker_high"),
         F.count_if((v < lo) | (v > hi)).alias("outliers"),
     )
-    return stats.select(
-        "column_name", "n", "q1", "median", "q3", "iqr", "low_fence", "high_fence",
-        "whisker_low", "whisker_high", F.col("outliers").cast("bigint").alias("outliers"),
+    named = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    number = lambda c: F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint")).alias(c)
+    return named.join(F.broadcast(stats), "column_name", "left").select(
+        "column_name", number("n"), "q1", "median", "q3", "iqr", "low_fence", "high_fence",
+        "whisker_low", "whisker_high", number("outliers"),
     )
 
 

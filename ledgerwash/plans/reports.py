@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from ledgerwash.functions import patterns as P
 from ledgerwash.functions import rules as R
-from ledgerwash.operators import audit, baskets, boxplot, cleanse, profile, validate
+from ledgerwash.operators import (
+    activity, audit, baskets, boxplot, cleanse, customers, demand, dependencies, misspellings, prices, profile, returns, validate,
+)
 from ledgerwash.plans import jobs
 from ledgerwash.schemas import (
     CLEANSED_COLUMNS, CLEANSED_SCHEMA, NUMERIC_SOURCE_COLUMNS, PUBLISHED_SCHEMA, SOURCE_COLUMNS,
 )
-from ledgerwash.session import new_name, new_run_dir
+from ledgerwash.session import materialize, new_name, new_run_dir
 from ledgerwash.sources import csv_files, csv_lines, tables
 
 BOX_COLUMNS = ["Quantity", "UnitPrice"]
@@ -64,7 +66,7 @@ def clean_invoice_no(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fix_quantity_sign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored quantity beside its non-negative repair."""
-    return _pair(invoice_lines(spark, data_dir), "Quantity", "quantity", R.make_non_negative("Quantity"))
+    return _pair(invoice_lines(spark, data_dir), "Quantity", "QuantityUpdate", R.make_non_negative("Quantity"))
 
 
 def fix_price_sign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,8 +331,8 @@ def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the cleansed export parts; fails on any malformed line."""
-    return csv_lines.read_export_strict(read_table(spark, data_dir, "export_csv"))
+    """Typed rows of the parts of a finished export; fails on any malformed line."""
+    return csv_lines.read_export_strict(read_table(spark, data_dir, "loaded_csv"))
 
 
 def export_part_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,7 +387,58 @@ def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales, credits and net amount per country, each file's newest landing counted once."""
-    return audit.net_sales_by_month(audit.latest_landings(invoice_lines(spark, data_dir)))
+    return audit.net_sales_by_month(counted_lines(spark, data_dir))
+
+
+def counted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of each file's newest landing."""
+    return audit.latest_landings(invoice_lines(spark, data_dir))
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cancelled line with the sale that it most likely reverses."""
+    return returns.match_cancellations(counted_lines(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known customers in four segments by how recently, how often and for how much they buy."""
+    return customers.customer_segments(read_table(spark, data_dir, "published_lines"))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the customers who first bought in a month come back in each later month."""
+    return customers.retention_cohorts(counted_lines(spark, data_dir))
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the raw lines determine others, to see what can be checked or repaired from what."""
+    return dependencies.column_dependencies(invoice_lines(spark, data_dir).select(*SOURCE_COLUMNS))
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse table's sales as a price list with validity periods."""
+    return prices.price_history(read_table(spark, data_dir, "published_lines"))
+
+
+def off_price_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales charged at another price than the price list has for that product and day."""
+    return prices.off_price_sales(counted_lines(spark, data_dir), price_history(spark, data_dir))
+
+
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a product sold far more or far less than it usually does."""
+    return demand.unusual_sales_days(counted_lines(spark, data_dir))
+
+
+def near_identical_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptions that differ in a single character: misspellings, or products that are easily confused."""
+    return misspellings.near_identical_descriptions(read_table(spark, data_dir, "published_lines"))
+
+
+def rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers, invoices and the typical price over the last 7, 28 and 364 days, from stored daily summaries."""
+    daily = materialize(activity.daily_activity(read_table(spark, data_dir, "published_lines")), "daily-activity")
+    return activity.rolling_activity(daily)
 
 
 # Publishing to the warehouse table, which starts as published_lines.

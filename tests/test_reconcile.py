@@ -98,7 +98,7 @@ def test_listings_are_whole(spark, odd):
 
 
 def test_same_names_can_be_written(spark, sf0001, scratch):
-    for k, name in enumerate(("fix_quantity_sign", "fix_price_sign", "clean_description", "clean_customer_id")):
+    for k, name in enumerate(("fix_price_sign", "clean_description", "clean_customer_id")):
         report = distinct_names(getattr(reports, name)(spark, sf0001))
         report.write.parquet(f"{scratch}/{k}")
         assert report.columns[0].startswith("raw_")
