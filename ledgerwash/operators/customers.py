@@ -47,6 +47,11 @@ def customer_segments(published: DataFrame, segments: int = 4, starts: int = STA
     spreads = customers.agg(*[f(x) for x in logs for f in (F.avg, F.stddev_pop)]).first()
     habits = [(x - mean) / spread if spread > 1e-12 else F.lit(0.0) for x, mean, spread in zip(logs, spreads[::2], spreads[1::2], strict=True)]
     points = materialize(customers.withColumn("habits", F.array(*habits)), "customer-habits").withColumn("features", array_to_vector("habits"))
+    different = points.select("habits").distinct().limit(segments + 1).collect()
+    if len(different) <= segments:
+        # As many segments as different customers; clustering needs more of them.
+        number = F.array_position(F.array(*[F.array(*map(F.lit, r[0])) for r in different]), F.col("habits")) - 1
+        return points.select(*customers.columns, number.cast("int").alias("segment"))
     fits = [KMeans(k=segments, seed=seed, maxIter=40, predictionCol="segment").fit(points) for seed in range(starts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).select(*customers.columns, "segment")

@@ -395,6 +395,11 @@ def counted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.latest_landings(invoice_lines(spark, data_dir))
 
 
+def sales_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's net sales as known at every month's end, to explain what late and repeated files changed."""
+    return audit.sales_as_known(invoice_lines(spark, data_dir))
+
+
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cancelled line with the sale that it most likely reverses."""
     return returns.match_cancellations(counted_lines(spark, data_dir))

@@ -37,9 +37,16 @@ def test_profile_reports_scan_once(spark, sf0001):
 
 
 def test_boxplot_broadcasts_only_the_per_column_fences(spark, sf0001):
-    text = plan(reports.boxplot_stats(spark, sf0001))
-    assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
-    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    """Spark would choose another join by itself here, and the values must stay where they are."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    try:
+        text = plan(reports.boxplot_stats(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in text.splitlines() if "Join" in line][:2]
+    assert all("BroadcastHashJoin" in line and "BuildRight" in line for line in joins)
+    assert "inline" in text[text.index(joins[1]):].splitlines()[1]
 
 
 def test_hot_keys_are_combined_before_the_shuffle(spark, sf0001):

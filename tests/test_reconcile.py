@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -46,6 +47,13 @@ def test_net_sales_round_prices_to_cents(spark):
     assert [str(found[x]) for x in ("sales", "credits", "net")] == ["3.03", "2.00", "1.03"]
 
 
+def test_net_sales_hold_very_high_prices(spark):
+    """Prices that no shop charges don't stop the report."""
+    rows = [("1", None, 2, 1e25, "1/2/2024 0:00"), ("1", None, 1, 1e300, "1/2/2024 0:00"), ("1", None, 1, 0.5, "1/2/2024 0:00")]
+    (found,) = audit.net_sales_by_month(raw_rows(spark, rows)).collect()
+    assert found["lines"] == 3 and found["net"] == 2 * 10**25 + Decimal("0.5")
+
+
 def test_basket_pairs_ignore_repeats_and_unknown_codes(spark):
     sold = [("100001", "10000"), ("100001", "10000"), ("100001", "20000"), ("100002", "10000"), ("100002", "FEE"), ("100003", "20000"), ("100003", None)]
     lines = spark.createDataFrame([(*x, 1, "f") for x in sold] + [("100002", "20000", -1, "f")], "InvoiceNo string, StockCode string, Quantity int, file_name string")
