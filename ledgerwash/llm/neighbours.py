@@ -2,9 +2,13 @@
 
 Every vector is projected at random to a few dimensions and placed on a Hilbert
 curve through them.  Several projections with different shifts give several
-orderings.  Each ordering is cut into ranges of about equal size, a query visits
-its own range and its neighbours, and all vectors there are compared with it
-exactly.  The best of all orderings are merged.
+orderings.  Each ordering is cut into ranges with a fixed number of vectors, a
+query visits its own range and its neighbours, and all vectors there are compared
+with it exactly.  The best of all orderings are merged.
+
+How many neighbouring ranges it takes depends on the vectors, not on their number:
+few when they form clusters, more when they lie as if at random.  So it is measured, by
+an exact search for a few queries.
 
 Equal vectors are searched once.  As no query can use more than a few copies of
 a vector, only those with the smallest ids travel with it.
@@ -100,6 +104,34 @@ def _ranges(batches: Iterator[pa.RecordBatch], curves: Curves, edges: list[np.nd
                 )
 
 
+def _compared(batches: Iterator[pa.RecordBatch], trials: np.ndarray, count: int) -> Iterator[pa.RecordBatch]:
+    """The nearest vectors of each batch to each trial query, itself left out."""
+    for batch in batches:
+        points = _matrix(batch.column(1))
+        for k, trial in enumerate(trials):
+            scores = ((points - trial) ** 2).sum(1)
+            scores[scores == 0] = np.inf
+            best = np.argsort(scores)[:count]
+            part = batch.take(pa.array(best[scores[best] < np.inf]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), k, np.int32)), pa.array(scores[best][: len(part)]), *part.columns],
+                                             ["trial", "score", "hash_a", "vector"])
+
+
+def _reach(points: DataFrame, curves: Curves, edges: list[np.ndarray], trials: list[tuple[int, list[float]]], count: int, recall: float) -> int:
+    """How many ranges to each side hold the share ``recall`` of the trial queries' true neighbours."""
+    asked = np.array([x for _, x in trials])
+    found = points.select("hash_a", "vector").mapInArrow(
+        lambda batches: _compared(batches, asked, count), "trial int, score double, hash_a long, vector array<double>")
+    first = F.row_number().over(Window.partitionBy("trial").orderBy("score", "hash_a"))
+    true = found.withColumn("turn", first).where(F.col("turn") <= count).select("trial", "hash_a", "vector").collect()
+    if not true:
+        return 1
+    ranges = lambda rows: np.stack([np.searchsorted(edge, keys, "right") for edge, keys in zip(
+        edges, curves.keys(np.array([x for _, x in rows]), np.array([x for x, _ in rows], np.int64)), strict=True)])
+    apart = np.abs(ranges([(r["hash_a"], r["vector"]) for r in true]) - ranges(trials)[:, [r["trial"] for r in true]]).min(0)
+    return max(1, int(np.sort(apart)[ceil(recall * len(apart)) - 1]))
+
+
 def _nearest(found: pa.Table, count: int) -> pa.Table:
     """The nearest vectors of one range to each query that visits it."""
     asks = found.column("ids").is_null()
@@ -108,9 +140,12 @@ def _nearest(found: pa.Table, count: int) -> pa.Table:
     if len(queries) and len(points):
         here, there = _matrix(queries.column("vector")), _matrix(points.column("vector"))
         names, ids = queries.select(["hash_a", "hash_b"]).to_pylist(), points.column("ids").to_pylist()
-        squares = (there**2).sum(1)
+        # Around their middle, vectors are short enough for the quick formula to keep small differences.
+        middle = there.mean(0)
+        near = there - middle
+        squares = (near**2).sum(1)
         for a in range(0, len(here), 256):
-            rough = squares - 2 * here[a : a + 256] @ there.T
+            rough = squares - 2 * (here[a : a + 256] - middle) @ near.T
             some = min(2 * count, len(there))
             best = np.argpartition(rough, some - 1, axis=1)[:, :some]
             for k, row in enumerate(best, a):
@@ -122,15 +157,16 @@ def _nearest(found: pa.Table, count: int) -> pa.Table:
     return pa.table([pa.array(x, pa.float64() if name == "score" else pa.int64()) for name, x in out.items()], list(out))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: F.Column, count: int = 10, range_rows: int = 1024, window: float = 0.05,
-                       sample: int = 10_000) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: F.Column, count: int = 10, range_rows: int = 256, recall: float = 0.95,
+                       sample: int = 10_000, trials: int = 100) -> DataFrame:
     """The ``count`` nearest rows by Euclidean distance to each row where ``queries`` holds.
 
     Reads ``vec_id`` and ``embedding`` and returns ``query_id``, ``rank`` from
     1, ``vec_id`` and ``score``, the exact distance; ties go to the smaller id.
-    Of each ordering a query sees at least the share ``window`` around it.  The
-    curves are fitted on about ``sample`` vectors and hold all of them.  A row
-    takes no part if its id or vector is null or its vector is zero, holds a
+    Each ordering is cut into ranges of ``range_rows`` vectors, of which a query
+    sees as many as the share ``recall`` of true neighbours takes for about ``trials``
+    others.  The curves are fitted on about ``sample`` vectors and hold all of
+    them.  An empty table gives no rows.  A row takes no part if its id or vector is null or its vector is zero, holds a
     null, NaN or infinity, or isn't of the most common length.
     """
     vector = F.col("embedding").cast("array<double>")
@@ -154,8 +190,9 @@ def nearest_neighbours(vectors: DataFrame, queries: F.Column, count: int = 10, r
     asked = rows.where("asks").groupBy(*same).agg(F.any_value("vector").alias("vector")).withColumn("ids", F.lit(None).cast("array<long>"))
 
     total = points.count()
-    chosen = points.where(F.pmod("hash_b", F.lit(1 << 20)) <= min(1.0, sample / total) * (1 << 20)).select("vector")
-    curves = Curves(np.array([r["vector"] for r in chosen.collect()] or [points.first()["vector"]]))
+    chosen = points.where(F.pmod("hash_b", F.lit(1 << 20)) <= min(1.0, sample / total) * (1 << 20)).select("hash_a", "vector")
+    fitted = [(r["hash_a"], r["vector"]) for r in chosen.collect() or [points.first()]]
+    curves = Curves(np.array([x for _, x in fitted]))
     parts = ceil(total / range_rows)
     edges = [np.zeros(0, np.int64)] * CURVES
     if parts > 1:
@@ -163,7 +200,7 @@ def nearest_neighbours(vectors: DataFrame, queries: F.Column, count: int = 10, r
         keys = points.select("hash_a", "vector").mapInArrow(lambda batches: _keys(batches, curves), "curve int, key long")
         for row in keys.groupBy("curve").agg(cuts.alias("cuts")).collect():
             edges[row["curve"]] = np.array(row["cuts"])
-    reach = ceil(parts * window / 2)
+    reach = _reach(points, curves, edges, fitted[:trials], count, recall) if parts > 1 else 0
     visits = points.unionByName(asked).select(*same, "vector", "ids").mapInArrow(
         lambda batches: _ranges(batches, curves, edges, reach),
         "curve int, range int, hash_a long, hash_b long, vector array<double>, ids array<long>",

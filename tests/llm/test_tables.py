@@ -141,3 +141,25 @@ def test_neighbours(spark):
         assert [r["score"] for r in own] == pytest.approx([scores[r["vec_id"]] for r in own], abs=1e-12)
         hits += len({r["vec_id"] for r in own} & set(best))
     assert hits >= 54 and {r["query_id"] for r in found} == set(range(0, 600, 100))
+
+
+@pytest.mark.parametrize("size", [4000, 16_000])
+def test_clustered_vectors_meet_few_others(spark, monkeypatch, size):
+    """What a query is compared with doesn't grow with the table."""
+    reaches, measure = [], neighbours._reach
+    monkeypatch.setattr(neighbours, "_reach", lambda *given: reaches.append(measure(*given)) or reaches[-1])
+    rng = np.random.default_rng(size)
+    vectors = (rng.normal(size=(size // 50, 16))[rng.integers(0, size // 50, size)] + 0.2 * rng.normal(size=(size, 16))) + 1000
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>").repartition(8)
+    found = neighbours.nearest_neighbours(rows, F.col("vec_id") % 100 == 0, range_rows=64).collect()
+    hits = 0
+    for query in range(0, size, 100):
+        scores = ((vectors - vectors[query]) ** 2).sum(1)
+        scores[query] = np.inf
+        hits += len({r["vec_id"] for r in found if r["query_id"] == query} & set(np.argsort(scores)[:10].tolist()))
+    assert hits >= 0.9 * size / 10 and reaches == [1]
+
+
+def test_no_vectors(spark):
+    rows = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert neighbours.nearest_neighbours(rows, F.col("vec_id") % 100 == 0).isEmpty()
