@@ -6,9 +6,9 @@ orderings.  Each ordering is cut into ranges with a fixed number of vectors, a
 query visits its own range and its neighbours, and all vectors there are compared
 with it exactly.  The best of all orderings are merged.
 
-How many neighbouring ranges it takes depends on the vectors, not on their number:
-few when they form clusters, more when they lie as if at random.  So it is measured, by
-an exact search for a few queries.
+How far a query has to look depends on the vectors, not on their number: a short
+way when they form clusters, further when they lie as if at random.  So it is
+measured, by an exact search for a few queries.
 
 Equal vectors are searched once.  As no query can use more than a few copies of
 a vector, only those with the smallest ids travel with it.
@@ -87,14 +87,14 @@ def _keys(batches: Iterator[pa.RecordBatch], curves: Curves) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(CURVES, dtype=np.int32), len(batch))), pa.array(keys.ravel())], ["curve", "key"])
 
 
-def _ranges(batches: Iterator[pa.RecordBatch], curves: Curves, edges: list[np.ndarray], reach: int) -> Iterator[pa.RecordBatch]:
+def _ranges(batches: Iterator[pa.RecordBatch], curves: Curves, edges: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """A row for each range where a vector is found, or which a query visits."""
     for batch in batches:
         ids = batch.column(3)
         asks = ids.is_null().to_numpy(zero_copy_only=False)
         for k, keys in enumerate(curves.keys(_matrix(batch.column(2)), batch.column(0).to_numpy())):
             own = np.searchsorted(edges[k], keys, "right")
-            for step in range(-reach, reach + 1):
+            for step in (-1, 0, 1):
                 to = own + step
                 chosen = np.flatnonzero((to >= 0) & (to <= len(edges[k])) & (asks | (step == 0)))
                 part = batch.take(pa.array(chosen))
@@ -163,9 +163,8 @@ def nearest_neighbours(vectors: DataFrame, queries: F.Column, count: int = 10, r
 
     Reads ``vec_id`` and ``embedding`` and returns ``query_id``, ``rank`` from
     1, ``vec_id`` and ``score``, the exact distance; ties go to the smaller id.
-    Each ordering is cut into ranges of ``range_rows`` vectors, of which a query
-    sees as many as the share ``recall`` of true neighbours takes for about ``trials``
-    others.  The curves are fitted on about ``sample`` vectors and hold all of
+    Each ordering is cut into ranges of ``range_rows`` vectors, or of a multiple
+    that holds the share ``recall`` of the true neighbours of ``trials`` vectors.  The curves are fitted on about ``sample`` vectors and hold all of
     them.  An empty table gives no rows.  A row takes no part if its id or vector is null or its vector is zero, holds a
     null, NaN or infinity, or isn't of the most common length.
     """
@@ -200,9 +199,11 @@ def nearest_neighbours(vectors: DataFrame, queries: F.Column, count: int = 10, r
         keys = points.select("hash_a", "vector").mapInArrow(lambda batches: _keys(batches, curves), "curve int, key long")
         for row in keys.groupBy("curve").agg(cuts.alias("cuts")).collect():
             edges[row["curve"]] = np.array(row["cuts"])
-    reach = _reach(points, curves, edges, fitted[:trials], count, recall) if parts > 1 else 0
+    # Ranges are made as wide as a query has to look, so it visits three of each ordering, however far that is.
+    wide = _reach(points, curves, edges, fitted[:trials], count, recall) if parts > 1 else 1
+    edges = [x[wide - 1 :: wide] for x in edges]
     visits = points.unionByName(asked).select(*same, "vector", "ids").mapInArrow(
-        lambda batches: _ranges(batches, curves, edges, reach),
+        lambda batches: _ranges(batches, curves, edges),
         "curve int, range int, hash_a long, hash_b long, vector array<double>, ids array<long>",
     )
     near = visits.groupBy("curve", "range").applyInArrow(
