@@ -8,6 +8,7 @@ library once while it stays in this process's memory.
 
 from __future__ import annotations
 
+import json
 import os
 import unicodedata
 from collections.abc import Callable
@@ -112,10 +113,21 @@ class WordCache:
 
 
 class Encoder:
-    """Encodes texts with the vocabulary file at ``path``."""
+    """Encodes texts with the vocabulary file at ``path``, as the ``tokenizers`` library does without adding tokens.
+
+    Where a text spells out a special token, it counts as that token; such texts
+    are rare and left to the library.  Files with other rules for words are refused.
+    """
 
     def __init__(self, path: str):
-        self.model, self.cache = tokenizers.Tokenizer.from_file(path).model, WordCache()
+        self.library, self.cache = tokenizers.Tokenizer.from_file(path), WordCache()
+        rules = json.loads(self.library.to_str())
+        steps = [x["type"] for x in (rules["normalizer"] or {}).get("normalizers", [])]
+        if steps != ["NFC", "Replace", "Lowercase"] or rules["model"].get("end_of_word_suffix") != "</w>":
+            raise ValueError(f"{path} doesn't hold lower-case words")
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.model, self.marks = self.library.model, [x["content"] for x in rules["added_tokens"]]
         alphabet = [c for r in ((33, 127), (161, 173), (174, 256)) for c in range(*r)]
         rest = [c for c in range(256) if c not in alphabet]
         self.byte_names = {c: c for c in alphabet} | {c: 256 + k for k, c in enumerate(rest)}
@@ -134,16 +146,32 @@ class Encoder:
 
         return *self.cache.places(codes, starts, ends, solve), np.searchsorted(starts, offsets)
 
+    def _spelled(self, texts: list[str | None]) -> tuple[list[str | None], dict[int, list[int]]]:
+        """The texts without those that spell out a special token, and the ids of these."""
+        found = {k: self.library.encode(x, add_special_tokens=False).ids for k, x in enumerate(texts) if x and any(mark in x for mark in self.marks)}
+        return [None if k in found else x for k, x in enumerate(texts)] if found else texts, found
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's begin."""
+        texts, spelled = self._spelled(texts)
         at, sizes, word_at = self._places(texts)
         ids, ends = self.cache.gather(at, sizes)
-        return ids, ends[word_at]
+        begins = ends[word_at]
+        if spelled:
+            more = np.zeros(len(begins), np.int64)
+            more[[k + 1 for k in spelled]] = [len(x) for x in spelled.values()]
+            ids = np.insert(ids, np.repeat(begins, np.append(more[1:], 0)), [x for found in spelled.values() for x in found])
+            begins = begins + np.cumsum(more)
+        return ids, begins
 
     def count(self, texts: list[str | None]) -> np.ndarray:
         """The number of ids of each text."""
+        texts, spelled = self._spelled(texts)
         _, sizes, word_at = self._places(texts)
-        return np.diff(np.concatenate([[0], np.cumsum(sizes)])[word_at])
+        counts = np.diff(np.concatenate([[0], np.cumsum(sizes)])[word_at])
+        for k, ids in spelled.items():
+            counts[k] = len(ids)
+        return counts
 
 
 @lru_cache(4)

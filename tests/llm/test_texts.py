@@ -184,13 +184,18 @@ def test_languages(spark, sf001):
 
 def test_tokens_equal_the_tokenizers_library():
     model = tokenizers.Tokenizer.from_file(vocabulary_path())
-    model.encode_special_tokens = True
     rng = random.Random(4)
     signs = ["a", "S", "s", "'", "'s", "'ll", "re", " ", "\n", "1", "９", "é", "é", "Σ", "İ", "梦", "!", "<|endoftext|>", " ", " ", "\x1c", "🙂"]
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(3000)] + [x or "" for x in _texts()]
     ids, at = encoder(vocabulary_path()).encode(texts)
     wrong = [x for k, x in enumerate(texts) if ids[at[k] : at[k + 1]].tolist() != model.encode(x, add_special_tokens=False).ids]
     assert not wrong
+    assert encoder(vocabulary_path()).count(texts).tolist() == np.diff(at).tolist()
+
+
+def test_vocabularies_with_other_words_are_refused():
+    with pytest.raises(ValueError, match="lower-case"):
+        encoder(vocabulary_path().replace("word_bpe_49k", "byte_bpe_50k"))
 
 
 def test_packing(documents):
