@@ -1,6 +1,10 @@
 """Encode texts into the best-scoring pieces of a SentencePiece vocabulary, and back.
 
 The encoding of a text is the sequence of pieces with the largest sum of scores.
+In a BPE vocabulary a score is only the rank of a merge, so each piece also costs
+more than the ranks within a word can add up to: the encoding has as few pieces
+as possible, and ranks decide between equally short ones.
+
 Finding it step by step would tie a giant document to one task, so long texts
 are cut into chunks that are solved apart:
 
@@ -36,6 +40,8 @@ from ledgerwash.llm.tokens import WordCache
 MODEL = "piece_bpe_32k.model"
 CHUNK, GROUP = 1 << 15, 64
 NEVER = -(1 << 58)
+#: What each piece costs besides its rank.
+PIECE_COST = 1 << 24
 _BREAK = re.compile("(?<=[^ ]) ")
 #: Longest word that is solved side by side with others.
 _WIDEST = 32
@@ -51,13 +57,13 @@ class Pieces:
         numbers = range(model.get_piece_size())
         plain = [k for k in numbers if not (model.is_byte(k) or model.is_control(k) or model.is_unknown(k))]
         self.ids = {model.id_to_piece(k).replace("▁", " "): k for k in plain}
-        self.scores = {piece: int(model.get_score(k)) for piece, k in self.ids.items()}
+        self.scores = {piece: max(int(model.get_score(k)), -len(numbers)) - PIECE_COST for piece, k in self.ids.items()}
         self.texts = {k: piece.encode() for piece, k in self.ids.items()}
         bytes_ = [k for k in numbers if model.is_byte(k)]
         self.first_byte = bytes_[0]
         self.texts |= {k: bytes([k - self.first_byte]) for k in bytes_}
-        #: A character without a piece is spelt in bytes, worse than any piece.
-        self.spelt = min(self.scores.values()) - 10
+        #: A character without a piece is spelt in up to four bytes, worse than any piece.
+        self.spelt = 4 * min(self.scores.values())
         self.longest = max(map(len, self.ids))
         self.score_of = np.zeros(max(self.texts) + 1, np.int64)
         for piece, k in self.ids.items():

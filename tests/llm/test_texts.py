@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 import tokenizers
 
 import corpus_pipeline
@@ -242,6 +243,29 @@ def test_chunks_score_like_the_whole():
         assert total[0, 0] == best[-1] == known.score_of[known.encode(text, len(text))].sum()
 
 
+def test_pieces_are_no_more_than_the_library_needs():
+    library, known, rng = sentencepiece.SentencePieceProcessor(model_file=MODEL), pieces.pieces(MODEL), random.Random(3)
+    parts = ["in", "voice", "re", "turn", "ed", "ing", "un", "like", "ly", "x", "7", "42", ", ", ". ", " ", " ", " "]
+    texts = [" ".join("".join(rng.choices(parts, k=80)).split()) for _ in range(200)]
+    ids, at = known.encode_texts([f" {x}" for x in texts])
+    for text, count in zip(texts, np.diff(at), strict=True):
+        assert count <= len(library.encode(text))
+
+
+def test_many_chunks_encode_like_the_whole(spark):
+    """A text of more chunks than one group of matrices holds."""
+    rng, known = random.Random(8), pieces.pieces(MODEL)
+    words = ["the", "ing", "invoice", "re", "....", "antidisestablishment" * 3, "é", "a\n"]
+    text = " ".join(rng.choices(words, k=pieces.CHUNK * (pieces.GROUP + 6) // 8))
+    assert len(text) > pieces.CHUNK * (pieces.GROUP + 2)
+    rows = pieces.encode_pieces(spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string"), MODEL)
+    chunks = rows.where("doc_id = 1").orderBy("chunk").collect()
+    assert [x["chunk"] for x in chunks] == [*range(-(-(len(text) + 1) // pieces.CHUNK))]
+    found = np.concatenate([x["ids"] for x in chunks])
+    whole = known.encode_texts([f" {text}"])[0]
+    assert known.score_of[found].sum() == known.score_of[whole].sum() and known.decode(found.tolist()) == f" {text}"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicates(none).isEmpty()
