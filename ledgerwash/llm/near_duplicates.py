@@ -16,7 +16,7 @@ least a given part of the shingles that either has.  The steps are:
 In a bucket of many near copies, comparing each member with one of them usually
 connects them all.  That one is the member whose bands most others share, as a
 rule the text that the others were copied from.  Members that are still apart
-after that are compared and verified in blocks, and a block reports only the
+after that are compared and verified in blocks of bounded size, which report only
 links that join something.  So no link between components is lost, and a large
 group never produces all its pairs as rows.
 """
@@ -38,8 +38,8 @@ from ledgerwash.llm.words import Texts, keys_of, mix, slices, span_hashes, windo
 #: At a similarity of 0.8 no band agrees once in a million pairs; at 0.3, one does in one pair of eighty.
 BANDS, ROWS = 60, 7
 BATCH = 20
-#: Members of a bucket that are compared at once with as many others.
-BLOCK = 1024
+#: Members of a bucket that are compared at once with as many others, and the shingles that they may have together.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
 _U = np.uint64
 _HASH = _U((1 << 52) - 1)
 _FACTORS = np.random.default_rng(52).integers(1 << 20, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -154,12 +154,13 @@ def _links_across(members: DataFrame, firsts: DataFrame, texts: DataFrame, size:
     The rest meets every block, but the largest component's blocks don't meet
     each other.
     """
-    most, total = F.max("count"), F.sum("count")
-    rest = F.when(total <= BLOCK, 1).otherwise(F.ceil((total - most) / BLOCK)).cast("int")
-    every = F.when(total <= BLOCK, 1).otherwise(rest + F.ceil(most / BLOCK)).cast("int")
-    largest = F.max_by("component", F.struct("count", "component"))
-    blocks = staged(
-        members.groupBy("band", "component").count().groupBy("band").agg(largest.alias("largest"), rest.alias("rest"), every.alias("every")), "blocks")
+    share = F.greatest(F.lit(1 / BLOCK), F.col("n_shingles") / BLOCK_SHINGLES)
+    filled = members.join(firsts.select("doc_id", "n_shingles"), "doc_id").groupBy("band", "component").agg(F.sum(share).alias("filled"))
+    most, total = F.max("filled"), F.sum("filled")
+    rest = F.when(total <= 1, 1).otherwise(F.ceil(total - most)).cast("int")
+    every = F.when(total <= 1, 1).otherwise(rest + F.ceil(most)).cast("int")
+    largest = F.max_by("component", F.struct("filled", "component"))
+    blocks = staged(filled.groupBy("band").agg(largest.alias("largest"), rest.alias("rest"), every.alias("every")), "blocks")
     wanted = staged(members.select("doc_id").distinct(), "open-documents")
     sets = staged(
         texts.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(lambda batches: _sets(batches, size), "doc_id long, shingles array<long>"),
@@ -219,7 +220,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     same = ["set_a", "set_b", "n_shingles"]
     classes = staged(marks.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "equal-sets")
     firsts = staged(
-        marks.join(classes.withColumnRenamed("first", "doc_id"), ["doc_id", *same]).select("doc_id", "signature"), "first-signatures"
+        marks.join(classes.withColumnRenamed("first", "doc_id"), ["doc_id", *same]).select("doc_id", "n_shingles", "signature"), "first-signatures"
     )
     width = 2 * ROWS
     bands = firsts.select("doc_id", F.explode(F.array(*[

@@ -71,9 +71,11 @@ def test_near_duplicates(documents):
     assert _found_groups(documents) == _groups(_plain(documents))
 
 
-def test_near_copies_that_no_single_text_connects(spark, monkeypatch):
+@pytest.mark.parametrize("bound", [{"BLOCK": 2}, {"BLOCK_SHINGLES": 450}, {"BLOCK_SHINGLES": 150}])
+def test_near_copies_that_no_single_text_connects(spark, monkeypatch, bound):
     """Each text differs from the one before it in a few words, so only neighbours are alike."""
-    monkeypatch.setattr(near_duplicates, "BLOCK", 2)
+    for name, value in bound.items():
+        monkeypatch.setattr(near_duplicates, name, value)
     rng, texts = random.Random(3), []
     words = [f"w{k}" for k in range(200)]
     for _ in range(60):
