@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwash.schemas import CLEANSED_SCHEMA, PUBLISHED_SCHEMA
-from ledgerwash.sources.csv_files import read_csv_infer, read_csv_typed, write_csv
+from ledgerwash.sources.csv_files import PART_ROWS, read_csv_infer, read_csv_typed, write_csv
 from tests.compare import assert_same, spark_rows
 
 UTC = datetime.timezone.utc
@@ -127,3 +127,12 @@ def test_leading_zeros_survive_only_with_the_declared_schema(spark, scratch):
     inferred = read_csv_infer(spark, folder)
     assert dict(inferred.dtypes)["customerid"] == "int"
     assert inferred.first().customerid == 0
+
+
+def test_large_partition_is_written_in_several_csv_parts(spark, scratch):
+    rows = spark.range(0, PART_ROWS + 1, 1, 1)
+    for single_file, parts in ((False, 2), (True, 1)):
+        folder = os.path.join(scratch, str(single_file))
+        write_csv(rows, folder, single_file=single_file)
+        assert len([x for x in os.listdir(folder) if x.endswith(".csv")]) == parts
+        assert read_csv_typed(spark, folder, rows.schema).count() == PART_ROWS + 1
