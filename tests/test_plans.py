@@ -74,3 +74,7 @@ def test_no_report_plans_a_cross_join_or_python(spark, sf0001):
         report = getattr(reports, name, None) or getattr(builtins, name)
         text = plan(report(spark, sf0001))
         assert not [k for k in forbidden if k in text], name
+
+
+def test_duplicate_lines_are_counted_in_tasks_of_even_size(spark, sf0001):
+    assert "RebalancePartitions" in reports.duplicate_lines(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
