@@ -115,6 +115,19 @@ def test_dependencies_equal_trying_all_sets(spark, seed):
     assert dependencies.column_dependencies(table.limit(0)).isEmpty()
 
 
+def test_columns_that_nothing_determines_take_one_count_each(spark, monkeypatch):
+    rng, counted, count = random.Random(1), [], dependencies._exceptions
+    table = spark.createDataFrame([tuple(rng.randint(0, 1) for _ in range(5)) for _ in range(400)], "a int, b int, c int, d int, e int")
+
+    def noted(rows, candidates, varied=None):
+        counted.extend([] if varied else candidates)
+        return count(rows, candidates, varied)
+
+    monkeypatch.setattr(dependencies, "_exceptions", noted)
+    assert dependencies.column_dependencies(table).isEmpty()
+    assert sorted((len(chosen), column) for chosen, column in counted) == [(4, k) for k in range(5)]
+
+
 def test_descriptions_one_character_apart(spark):
     rng = random.Random(2)
     texts = {"", "A", "Å", "AA", "AAA", "CUP ", "CUP", "cup", "\U0001f600UP", "é" * 3000, "é" * 2999, "é" * 1500 + "e" + "é" * 1499}
